@@ -35,20 +35,23 @@ class BoundedSide:
         return F.broadcast(self.df) if self.broadcastable else self.df
 
 
-def bounded_side(df: DataFrame) -> BoundedSide:
-    """Materialise a derived side and count it.
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several later uses.
 
     With a checkpoint folder the rows are written there (reliable, so a lost
-    executor does not force recomputation from the log); otherwise they are
-    persisted in executor memory and disk.
+    executor does not force recomputation from the log, and the lineage is
+    cut); otherwise they are persisted in executor memory and disk.
     """
-    spark = df.sparkSession
-    if checkpoint_root(spark):
-        materialised = df.checkpoint(eager=True)
-    else:
-        materialised = df.persist()
+    if checkpoint_root(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist()
+
+
+def bounded_side(df: DataFrame) -> BoundedSide:
+    """Materialise a derived side and count it."""
+    materialised = materialise(df)
     rows = materialised.count()
-    return BoundedSide(materialised, rows, broadcast_max_rows(spark))
+    return BoundedSide(materialised, rows, broadcast_max_rows(df.sparkSession))
 
 
 def semi_join(left: DataFrame, right: DataFrame | BoundedSide, on: Sequence[str]) -> DataFrame:

@@ -53,14 +53,21 @@ def counted_visits(rows: DataFrame) -> DataFrame:
     keys = [STATION, PERSON]
     pos = _positioned(time_runs(rows, keys), keys)
     odd = (F.col("before") % 2) == 1
-    crossing = pos.filter(odd).select(
-        STATION, PERSON, F.col("prev_ts").alias("entry_ts"), F.col("ts").alias("exit_ts"), F.lit(1).cast("bigint").alias("n")
+    crossing = F.struct(
+        F.col("prev_ts").alias("entry_ts"),
+        F.col("ts").alias("exit_ts"),
+        F.when(odd, 1).otherwise(0).cast("bigint").alias("n"),
+    )
+    inner = F.struct(
+        F.col("ts").alias("entry_ts"),
+        F.col("ts").alias("exit_ts"),
+        F.floor((F.col("m") - F.when(odd, 1).otherwise(0)) / 2).cast("bigint").alias("n"),
+    )
+    # Both kinds of visit come out of one pass over the runs.
+    return (
+        pos.select(STATION, PERSON, F.inline(F.array(crossing, inner)))
+        .filter(F.col("n") > 0)
     )
-    inner_n = F.floor((F.col("m") - F.when(odd, 1).otherwise(0)) / 2).cast("bigint")
-    inner = pos.select(
-        STATION, PERSON, F.col("ts").alias("entry_ts"), F.col("ts").alias("exit_ts"), inner_n.alias("n")
-    ).filter(F.col("n") > 0)
-    return crossing.unionByName(inner)
 
 
 def unpaired_timelines(rows: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ would stall the job.
 
 :func:`prefix_scan` splits every group into buckets of at most ``2**bits``
 distinct order values (``order >> bits``), scans each bucket with a window,
-summarises each bucket into one row, scans the summaries (one row per bucket,
-so a group of ``n`` distinct values has ``n / 2**bits`` of them) and joins the
-carried prefix back.  No task ever holds more than one bucket of one group,
+summarises each bucket into one row, scans the summaries (a group of ``n``
+distinct values has ``n / 2**bits`` of them) and joins the carried prefix
+back.  No task ever holds more than one bucket of one group,
 whatever the skew.  Callers collapse repeated order values first (a count
 column), which also removes any skew from exact copies.
 """
@@ -23,8 +23,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-_GROUP = "_scan_group"
 _BUCKET = "_scan_bucket"
 
 DEFAULT_BUCKET_BITS = 16
@@ -76,6 +76,31 @@ def _combine(fn: str, within: Column, carried: Column) -> Column:
     return F.coalesce(within, carried)
 
 
+_DEFAULTS = {
+    T.StringType: "",
+    T.BooleanType: False,
+}
+
+
+def _group_columns(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Null-free copies of the key columns, plus a null flag per key.
+
+    Joins and partitioning on plain non-null columns treat a null key as one
+    ordinary value, keep sort prefixes usable, and let the summary join reuse
+    the window's partitioning.
+    """
+    if not keys:
+        return df.withColumn("_g", F.lit(0)), ["_g"]
+    names = []
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType
+        default = _DEFAULTS.get(type(dtype), 0)
+        df = df.withColumn(f"_g{i}", F.coalesce(F.col(k), F.lit(default).cast(dtype)))
+        df = df.withColumn(f"_n{i}", F.col(k).isNull())
+        names += [f"_g{i}", f"_n{i}"]
+    return df, names
+
+
 def prefix_scan(
     df: DataFrame,
     keys: Sequence[str],
@@ -91,36 +116,35 @@ def prefix_scan(
     distinct within a group, since the last of several equal values is not
     defined.  Rows with a null order value get nulls.
     """
-    group = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
     order_col = F.col(order)
-    staged = df.withColumn(_GROUP, group).withColumn(
-        _BUCKET, F.shiftright(order_col.cast("bigint"), bits)
-    )
+    staged, group = _group_columns(df, keys)
+    staged = staged.withColumn(_BUCKET, F.shiftright(order_col.cast("bigint"), bits))
 
-    inner = Window.partitionBy(_GROUP, _BUCKET).orderBy(order_col)
+    inner = Window.partitionBy(*group, _BUCKET).orderBy(order_col)
     for i, a in enumerate(aggs):
         staged = staged.withColumn(
             f"_in{i}", _window_agg(a.fn, F.col(a.col)).over(_frame(inner, a.inclusive))
         )
 
-    # One row per (group, bucket): the bucket's own aggregate, then the
-    # aggregate of all earlier buckets of the group.
-    summary = staged.groupBy(_GROUP, _BUCKET).agg(
+    # One row per (group, bucket): the bucket's own aggregate (partially
+    # aggregated before its shuffle, so the shuffle is one row per bucket and
+    # task), then the aggregate of all earlier buckets of the group.
+    summary = staged.groupBy(*group, _BUCKET).agg(
         *[_bucket_agg(a.fn, F.col(a.col), order_col).alias(f"_b{i}") for i, a in enumerate(aggs)]
     )
-    outer = Window.partitionBy(_GROUP).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    outer = Window.partitionBy(*group).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(
-        _GROUP,
+        *group,
         _BUCKET,
         *[_window_agg(a.fn, F.col(f"_b{i}")).over(outer).alias(f"_c{i}") for i, a in enumerate(aggs)],
     )
 
-    joined = staged.join(summary, [_GROUP, _BUCKET], "left")
+    joined = staged.join(summary, [*group, _BUCKET], "left")
     null_order = order_col.isNull()
     for i, a in enumerate(aggs):
         value = _combine(a.fn, F.col(f"_in{i}"), F.col(f"_c{i}"))
         joined = joined.withColumn(a.out, F.when(~null_order, value))
-    drop = [_GROUP, _BUCKET] + [f"_in{i}" for i in range(len(aggs))] + [f"_c{i}" for i in range(len(aggs))]
+    drop = [*group, _BUCKET] + [f"_in{i}" for i in range(len(aggs))] + [f"_c{i}" for i in range(len(aggs))]
     return joined.drop(*drop)
 
 

@@ -32,7 +32,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from copresence.operators.joins import BoundedSide, bounded_side
+from copresence.operators.joins import BoundedSide, bounded_side, materialise
 from copresence.operators.membership import (
     distinct_people,
     exposed_station_events,
@@ -106,8 +106,12 @@ class Trace:
     # -- pairing ---------------------------------------------------------
     @cached_property
     def counted_visits(self) -> DataFrame:
-        """Visits at exposed stations, with a count of identical visits."""
-        return counted_visits(self.station_events)
+        """Visits at exposed stations, with a count of identical visits.
+
+        Materialised once: the overlap sweep reads their exit times and then
+        joins its result back to them.
+        """
+        return materialise(counted_visits(self.station_events))
 
     def counted_windows(self, mode: str = STRICT) -> DataFrame:
         return counted_windows(self.listed_events, mode)
