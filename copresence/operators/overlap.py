@@ -9,6 +9,12 @@ distinct exit times of visits are merged in time order and a running maximum
 of ``hi`` is carried along (:func:`copresence.operators.scan.prefix_scan`).
 Visits then pick up the running maximum at their exit time with an equi-join
 on ``(station, exit time)``.
+
+When the windows are few — their total within the broadcast bound and at most
+:data:`MAX_WINDOWS_PER_STATION` at any station, both counted first —
+:func:`overlapping` instead broadcasts them and tests each visit against the
+windows of its station: at most that many comparisons per visit, and no
+shuffle of the visits at all.
 """
 
 from __future__ import annotations
@@ -16,8 +22,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from copresence.operators.joins import materialise
 from copresence.operators.scan import Agg, prefix_scan
 from copresence.schema import STATION
+from copresence.session import broadcast_max_rows
+
+#: Most windows a station may have for the broadcast test to be used.
+MAX_WINDOWS_PER_STATION = 256
 
 
 def reach_at_exits(visits: DataFrame, windows: DataFrame) -> DataFrame:
@@ -35,11 +46,35 @@ def reach_at_exits(visits: DataFrame, windows: DataFrame) -> DataFrame:
     return swept.filter(F.col("probe")).select(STATION, F.col("t").alias("exit_ts"), "reach")
 
 
+def merged_starts(windows: DataFrame) -> DataFrame:
+    """Windows with equal starts reduced to the longest one; overlap answers do not change."""
+    return windows.groupBy(STATION, "lo").agg(F.max("hi").alias("hi"))
+
+
 def overlapping(visits: DataFrame, windows: DataFrame) -> DataFrame:
     """Visits (any columns, with ``station_id``, ``entry_ts``, ``exit_ts``) overlapping a window.
 
     Each visit row is kept once however many windows it overlaps.
     """
+    starts = materialise(merged_starts(windows))
+    stats = starts.groupBy(STATION).count().agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("total"), F.coalesce(F.max("count"), F.lit(0)).alias("widest")
+    ).first()
+    limit = broadcast_max_rows(visits.sparkSession)
+    if stats["total"] <= limit and stats["widest"] <= MAX_WINDOWS_PER_STATION:
+        return overlapping_broadcast(visits, starts)
+    return overlapping_sweep(visits, starts)
+
+
+def overlapping_broadcast(visits: DataFrame, windows: DataFrame) -> DataFrame:
+    """The overlap test against broadcast windows; for few windows per station only."""
+    w = F.broadcast(windows.select(F.col(STATION).alias("_w_station"), "lo", "hi"))
+    cond = visits[STATION].eqNullSafe(w["_w_station"]) & (w["lo"] <= visits["exit_ts"]) & (w["hi"] >= visits["entry_ts"])
+    return visits.join(w, cond, "left_semi")
+
+
+def overlapping_sweep(visits: DataFrame, windows: DataFrame) -> DataFrame:
+    """The overlap test by a per-station sweep; any number of windows."""
     reach = reach_at_exits(visits, windows).select(
         F.col(STATION).alias("_r_station"), F.col("exit_ts").alias("_r_exit"), "reach"
     )

@@ -86,3 +86,14 @@ def test_time_list_within_station_list(spark, cases):
     station = people(trace.station_contacts())
     assert people(trace.time_contacts("strict")) <= station
     assert people(trace.time_contacts("tolerant")) <= station
+
+
+def test_sweep_and_broadcast_overlap_agree(spark, cases):
+    from copresence.operators.overlap import overlapping_broadcast, overlapping_sweep
+
+    trace = Trace(*frames(spark, cases))
+    for mode in ["strict", "tolerant"]:
+        windows = trace.counted_windows(mode)
+        a = overlapping_sweep(trace.counted_visits, windows)
+        b = overlapping_broadcast(trace.counted_visits, windows)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
