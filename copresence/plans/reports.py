@@ -121,6 +121,19 @@ def timeline_preview(trace: Trace, n: int = 20) -> DataFrame:
     return ranked.select("position", STATION, PERSON, "times")
 
 
+def preview(df: DataFrame, order: list[str], n: int = 20) -> DataFrame:
+    """The first ``n`` rows of ``df`` by ``order`` (ascending, nulls first), numbered from 1.
+
+    A top-``n`` per partition and one merge of at most ``n`` rows per
+    partition; the cut is the purpose, so nothing else is sampled.
+    """
+    keys = [F.col(c).asc_nulls_first() for c in order]
+    first = df.orderBy(*keys).limit(n)
+    return first.withColumn("position", F.row_number().over(Window.orderBy(*keys)).cast("bigint")).select(
+        "position", *df.columns
+    )
+
+
 def mode_difference(trace: Trace) -> DataFrame:
     """People on exactly one of the strict and tolerant time-level lists."""
     strict = trace.time_contacts(STRICT).select(PERSON, F.lit(True).alias("s"))

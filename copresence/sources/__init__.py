@@ -2,6 +2,7 @@
 
 from copresence.sources.sinks import output_exists, write_id_list, write_id_lists
 from copresence.sources.text import (
+    as_presence_log,
     numeric_log,
     parse_presence_lines,
     read_presence_log,
@@ -9,6 +10,7 @@ from copresence.sources.text import (
 )
 
 __all__ = [
+    "as_presence_log",
     "read_presence_log",
     "read_watchlist",
     "parse_presence_lines",

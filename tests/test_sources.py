@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from copresence.plans.jobs import trace_files
-from copresence.sources import read_presence_log, read_watchlist, write_id_list
+from copresence.sources import as_presence_log, read_presence_log, read_watchlist, write_id_list
 
 
 def write_lines(folder, name, lines):
@@ -105,3 +105,22 @@ def test_empty_watchlist_gives_empty_lists(spark, scratch):
     open(wl, "w").close()
     rows = trace_files(spark, log, wl, os.path.join(scratch, "s"), os.path.join(scratch, "t"))
     assert rows.count() == 0
+
+
+def test_as_presence_log_names_and_casts(spark):
+    raw = spark.createDataFrame([("A", " 12.5", "01", "900"), ("B", "x", "2", None)], "base string, time string, inorout string, telephone string")
+    got = [tuple(r) for r in as_presence_log(raw, "base", "time", "inorout", "telephone").collect()]
+    assert got == [("A", 12, 1, "900"), ("B", None, 2, None)]
+
+
+def test_numeric_watchlist(spark, scratch):
+    path = write_lines(scratch, "wl.txt", ["0900", "900 ", ""])
+    assert [r.person_id for r in read_watchlist(spark, path, numeric_ids=True).collect()] == [900, 900]
+
+
+def test_preview_orders_and_numbers(spark):
+    from copresence.plans.reports import preview
+
+    df = spark.createDataFrame([("b", 2), (None, 1), ("a", 3), ("c", 4)], "k string, v int")
+    got = [tuple(r) for r in preview(df, ["k"], 3).collect()]
+    assert got == [(1, None, 1), (2, "a", 3), (3, "b", 2)]
