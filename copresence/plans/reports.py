@@ -99,6 +99,20 @@ def watchlist_footprint(trace: Trace) -> DataFrame:
     )
 
 
+def time_contact_summary(trace: Trace, mode: str = STRICT) -> DataFrame:
+    """Per time-level contact and station: overlapping visits, and when they began and ended.
+
+    Repeated identical visits count each time.  One partially aggregated
+    pass over the overlapping visits, which are already counted per interval.
+    """
+    visits = trace.counted_overlapping_visits(mode)
+    return visits.groupBy(PERSON, STATION).agg(
+        F.sum("n").cast("bigint").alias("n_visits"),
+        F.min("entry_ts").cast("bigint").alias("first_entry_ts"),
+        F.max("exit_ts").cast("bigint").alias("last_exit_ts"),
+    )
+
+
 def matched_timelines(trace: Trace) -> DataFrame:
     """Timelines of (station, person) pairs that have a visit overlapping a strict window."""
     sites = trace.time_contact_sites(STRICT)

@@ -128,6 +128,10 @@ def time_contact_sites(spark: SparkSession, folder: str) -> DataFrame:
     return trace(spark, folder).time_contact_sites(STRICT)
 
 
+def time_contact_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.time_contact_summary(trace(spark, folder))
+
+
 def matched_timelines(spark: SparkSession, folder: str) -> DataFrame:
     return reports.matched_timelines(trace(spark, folder))
 
