@@ -24,14 +24,14 @@ def time_range(log: DataFrame) -> DataFrame:
 def exposure_profile(trace: Trace) -> DataFrame:
     """One row: time range, exposed-station count, rows at exposed stations, watchlisted rows.
 
-    The four inputs are tagged, unioned and folded in one global aggregate.
+    The inputs are tagged, unioned and folded in one global aggregate, so the
+    log's time column is read once for both ends of the range.
     """
     def tagged(df: DataFrame, tag: str, value) -> DataFrame:
         return df.select(F.lit(tag).alias("k"), value.cast("bigint").alias("v"))
 
     parts = (
-        tagged(trace.log, "min_ts", F.col("ts"))
-        .unionByName(tagged(trace.log, "max_ts", F.col("ts")))
+        tagged(trace.log, "ts", F.col("ts"))
         .unionByName(tagged(trace.exposed_stations, "n_exposed_stations", F.lit(1)))
         .unionByName(tagged(trace.station_events, "n_exposed_rows", F.lit(1)))
         .unionByName(tagged(trace.listed_events, "n_watchlisted_rows", F.lit(1)))
@@ -41,8 +41,8 @@ def exposure_profile(trace: Trace) -> DataFrame:
         return F.when(F.col("k") == tag, F.col("v"))
 
     return parts.agg(
-        F.min(pick("min_ts")).alias("min_ts"),
-        F.max(pick("max_ts")).alias("max_ts"),
+        F.min(pick("ts")).alias("min_ts"),
+        F.max(pick("ts")).alias("max_ts"),
         F.count(pick("n_exposed_stations")).cast("bigint").alias("n_exposed_stations"),
         F.count(pick("n_exposed_rows")).cast("bigint").alias("n_exposed_rows"),
         F.count(pick("n_watchlisted_rows")).cast("bigint").alias("n_watchlisted_rows"),

@@ -71,8 +71,13 @@ class Trace:
 
     @cached_property
     def listed_events(self) -> DataFrame:
-        """Log rows of watchlisted phones."""
-        return watchlist_events(self.log, self.watch)
+        """Log rows of watchlisted phones.
+
+        Materialised once (they are a small share of the log): the exposed
+        stations and the exposure windows both come from them, so the log is
+        scanned once for them and once more for the rows at exposed stations.
+        """
+        return materialise(watchlist_events(self.log, self.watch))
 
     @cached_property
     def station_side(self) -> BoundedSide:
