@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from copresence.session import broadcast_max_rows, checkpoint_root
+from copresence.session import broadcast_max_rows, checkpoint_root, is_local, work_folder
 
 
 class BoundedSide:
@@ -38,13 +38,18 @@ class BoundedSide:
 def materialise(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several later uses.
 
-    With a checkpoint folder the rows are written there (reliable, so a lost
-    executor does not force recomputation from the log, and the lineage is
-    cut); otherwise they are persisted in executor memory and disk.
+    The rows are written as a Parquet table in a new folder under the shared
+    checkpoint folder and read back: one pass, reliable (a lost executor does
+    not force recomputation from the log), the lineage is cut, and readers get
+    column pruning and exact sizes.  A cluster session without a checkpoint
+    folder persists the rows in executor memory and disk instead.
     """
-    if checkpoint_root(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist()
+    spark = df.sparkSession
+    if checkpoint_root(spark) is None and not is_local(spark):
+        return df.persist()
+    path = work_folder(spark, "table")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def bounded_side(df: DataFrame) -> BoundedSide:
