@@ -15,8 +15,8 @@ table.  Four results are kept:
 * :func:`time_contacts_stream` — the strict time-level list.  A late event can
   re-pair windows and visits, so each micro-batch stores its rows, recomputes
   the contact sites of the stations it touched from their whole stored
-  history, and writes a new snapshot of the list plus the people added and
-  removed.
+  history, replaces those stations in the current set of sites, and writes a
+  new snapshot of the list plus the people added and removed.
 
 State lives in Parquet tables under the query's state folder, partitioned by
 station bucket so a batch reads only the buckets of the stations it touches.
@@ -157,10 +157,13 @@ def station_contacts_result(spark: SparkSession, state: str) -> DataFrame:
 class TimeContactsUpdater:
     """``foreachBatch`` function keeping the strict time-level list under ``state``.
 
-    Tables: ``log`` (every arrived row, by batch and bucket), ``sites``
-    (contact sites of the stations recomputed by a batch), ``touched``
-    (stations recomputed by a batch), ``people`` (a snapshot of the list after
-    each batch) and ``changes`` (people added or removed by each batch).
+    Tables: ``log`` (every arrived row, by batch and station bucket),
+    ``sites`` (after each batch, the full current set of contact sites:
+    the previous set with the touched stations replaced by their
+    recomputation), ``people`` (the list after each batch) and ``changes``
+    (people added or removed by each batch).  A batch reads one previous
+    version, so its cost follows the size of the result and of the touched
+    stations' history, not the number of batches so far.
     """
 
     def __init__(self, watchlist: DataFrame, state: str, mode: str = STRICT):
@@ -168,6 +171,17 @@ class TimeContactsUpdater:
         self.state = state.rstrip("/")
         self.mode = mode
 
+    def _version(self, spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+        if batch_id < 0:
+            return None
+        try:
+            return spark.read.parquet(f"{self.state}/{table}/batch={batch_id}")
+        except AnalysisException as exc:
+            # Nothing was written before the first batch.
+            if "PATH_NOT_FOUND" in str(exc):
+                return None
+            raise
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         s = self.state
@@ -178,43 +192,32 @@ class TimeContactsUpdater:
         touched = batch.select(STATION).distinct().withColumn("bucket", station_bucket())
         history = spark.read.parquet(f"{s}/log").filter(F.col("batch") <= batch_id)
         history = semi_join(history, touched, ["bucket", STATION]).select(*_LOG_COLUMNS)
-        sites = Trace(history, self.watchlist).time_contact_sites(self.mode)
-        sites.select(STATION, PERSON).write.mode("overwrite").parquet(f"{s}/sites/batch={batch_id}")
-        touched.select(STATION).write.mode("overwrite").parquet(f"{s}/touched/batch={batch_id}")
+        recomputed = Trace(history, self.watchlist).time_contact_sites(self.mode)
+
+        previous = self._version(spark, "sites", batch_id - 1)
+        current = recomputed.select(STATION, PERSON)
+        if previous is not None:
+            kept = previous.join(
+                touched.select(F.col(STATION).alias("_s")), previous[STATION].eqNullSafe(F.col("_s")), "left_anti"
+            )
+            current = kept.select(STATION, PERSON).unionByName(current)
+        current.write.mode("overwrite").parquet(f"{s}/sites/batch={batch_id}")
 
-        people = current_time_contacts(spark, s, batch_id)
-        people.write.mode("overwrite").parquet(f"{s}/people/batch={batch_id}")
-        before = _earlier(spark, f"{s}/people", batch_id)
+        now = spark.read.parquet(f"{s}/sites/batch={batch_id}").select(PERSON).distinct()
+        now.write.mode("overwrite").parquet(f"{s}/people/batch={batch_id}")
+        now = spark.read.parquet(f"{s}/people/batch={batch_id}")
+        before = self._version(spark, "people", batch_id - 1)
         if before is None:
-            changes = people.select(PERSON, F.lit("insert").alias("change"))
+            changes = now.select(PERSON, F.lit("insert").alias("change"))
         else:
-            last = before.agg(F.max("batch").alias("_last"))
-            prev = before.join(last, F.col("batch") == F.col("_last"), "left_semi").select(PERSON)
-            now = spark.read.parquet(f"{s}/people/batch={batch_id}").select(PERSON)
-            inserts = now.join(prev.select(F.col(PERSON).alias("_p")), now[PERSON].eqNullSafe(F.col("_p")), "left_anti")
-            deletes = prev.join(now.select(F.col(PERSON).alias("_p")), prev[PERSON].eqNullSafe(F.col("_p")), "left_anti")
+            inserts = now.join(before.select(F.col(PERSON).alias("_p")), now[PERSON].eqNullSafe(F.col("_p")), "left_anti")
+            deletes = before.join(now.select(F.col(PERSON).alias("_p")), before[PERSON].eqNullSafe(F.col("_p")), "left_anti")
             changes = inserts.select(PERSON, F.lit("insert").alias("change")).unionByName(
                 deletes.select(PERSON, F.lit("delete").alias("change"))
             )
         changes.write.mode("overwrite").parquet(f"{s}/changes/batch={batch_id}")
 
 
-def current_time_contacts(spark: SparkSession, state: str, upto_batch: int | None = None) -> DataFrame:
-    """The list implied by the stored sites: each station's latest recomputation wins."""
-    s = state.rstrip("/")
-    sites = spark.read.parquet(f"{s}/sites")
-    touched = spark.read.parquet(f"{s}/touched")
-    if upto_batch is not None:
-        sites = sites.filter(F.col("batch") <= upto_batch)
-        touched = touched.filter(F.col("batch") <= upto_batch)
-    latest = touched.groupBy(STATION).agg(F.max("batch").alias("_latest"))
-    latest = latest.select(F.col(STATION).alias("_s"), "_latest")
-    current = sites.join(
-        latest, sites[STATION].eqNullSafe(latest["_s"]) & (sites["batch"] == latest["_latest"]), "left_semi"
-    )
-    return current.select(PERSON).distinct()
-
-
 def time_contacts_stream(
     log_stream: DataFrame, watchlist: DataFrame, state: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
