@@ -41,3 +41,17 @@ def test_flood_of_copies(spark):
     assert sorted(r.person_id for r in trace.time_contacts("strict").collect()) == ["77", "900"]
     assert trace.overlapping_visits("strict").filter("person_id = '77'").count() == 500
     assert [tuple(r) for r in trace.unpaired_timelines().collect()] == [("H", "77")]
+
+
+def test_hot_group_spans_many_buckets(spark):
+    # One phone at one station with 300,000 distinct times (several buckets of
+    # 2**16), plus a second, small group; built by Spark, not on the driver.
+    n = 300_000
+    hot = spark.range(n).selectExpr("'H' AS station_id", "id AS ts", "1 AS kind", "'77' AS person_id")
+    small = spark.range(3).selectExpr("'S' AS station_id", "id * 10 AS ts", "2 AS kind", "'5' AS person_id")
+    log = hot.unionByName(small)
+    visits = counted_visits(log)
+    hot_visits = visits.filter("person_id = '77'")
+    assert hot_visits.count() == n // 2
+    assert hot_visits.filter("n <> 1 OR entry_ts % 2 <> 0 OR exit_ts <> entry_ts + 1").count() == 0
+    assert [tuple(r) for r in visits.filter("person_id = '5'").select("entry_ts", "exit_ts").collect()] == [(0, 10)]
