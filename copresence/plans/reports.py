@@ -49,6 +49,21 @@ def exposure_profile(trace: Trace) -> DataFrame:
     )
 
 
+def profile(trace: Trace, numeric: Trace) -> dict[str, DataFrame]:
+    """The exploratory profile as three DataFrames; nothing is collected.
+
+    ``summary`` is :func:`exposure_profile`; ``exposed_stations`` the exposed
+    stations of ``numeric`` (the same log and watchlist with numeric
+    identifiers) numbered in ascending order, null last; ``exposed_rows``
+    every log row at an exposed station.
+    """
+    return {
+        "summary": exposure_profile(trace),
+        "exposed_stations": numbered(numeric.exposed_stations, STATION),
+        "exposed_rows": trace.station_events,
+    }
+
+
 def exposure_balance(trace: Trace) -> DataFrame:
     """Per exposed station: watchlisted enters, exits, other rows, and the number of windows."""
     is_enter = (F.col("kind") == ENTER) & F.col("ts").isNotNull()

@@ -145,6 +145,11 @@ def exposure_profile(spark: SparkSession, folder: str) -> DataFrame:
     return reports.exposure_profile(trace(spark, folder))
 
 
+def profile(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The profile's summary, sorted numeric exposed stations and rows at exposed stations."""
+    return reports.profile(trace(spark, folder), numeric.numeric_trace(presence_log(spark, folder), watchlist(spark, folder)))
+
+
 def exposure_balance(spark: SparkSession, folder: str) -> DataFrame:
     return reports.exposure_balance(trace(spark, folder))
 

@@ -71,3 +71,11 @@ def test_approximate_counts_within_five_percent(spark, folder):
     for station, estimate in approx.items():
         n = exact.get(station, 0)
         assert (estimate == 0) if n == 0 else abs(estimate - n) <= 0.05 * n
+
+
+def test_profile_parts_match_their_queries(spark, folder, duck):
+    parts = tables.profile(spark, folder)
+    assert set(parts) == {"summary", "exposed_stations", "exposed_rows"}
+    for name, key in [("exposure_profile", "summary"), ("exposed_stations_sorted", "exposed_stations"),
+                      ("exposed_station_events", "exposed_rows")]:
+        assert canonical(parts[key].collect()) == canonical(duck.execute(reference_sql(name)).fetchall())
