@@ -16,6 +16,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Texts are cut into pieces of about this many characters before encoding.
 PIECE_CHARS = 1 << 16
 
+#: Rows whose results are held in memory at once.
+PART_ROWS = 200
+
 _BOUNDARY = re.compile(r"(?<=[^\s\x1c-\x1f]) ")
 
 
@@ -64,6 +68,11 @@ def encode_text(encoding: tiktoken.Encoding, text: str | None) -> list[int]:
     return [i for piece in safe_pieces(text) for i in encoding.encode_ordinary(piece)]
 
 
+def _parts(column: pd.Series) -> Iterator[pd.Series]:
+    """A batch in short runs of rows, so that few results are held at a time."""
+    return (column.iloc[at : at + PART_ROWS] for at in range(0, len(column), PART_ROWS))
+
+
 def token_ids(text: Column, rank_file: str) -> Column:
     """Column of token ids (array of int) for a column of texts."""
 
@@ -71,7 +80,8 @@ def token_ids(text: Column, rank_file: str) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = load_encoding(rank_file)
         for texts in batches:
-            yield pd.Series([encode_text(encoding, t) for t in texts], dtype=object)
+            for part in _parts(texts):
+                yield pd.Series([np.array(encode_text(encoding, t), np.int32) for t in part], dtype=object)
 
     return encode(text)
 
@@ -83,7 +93,8 @@ def token_bytes(ids: Column, rank_file: str) -> Column:
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = load_encoding(rank_file)
         for lists in batches:
-            yield pd.Series([encoding.decode_bytes([] if i is None else i.tolist()) for i in lists], dtype=object)
+            for part in _parts(lists):
+                yield pd.Series([encoding.decode_bytes([] if i is None else i.tolist()) for i in part], dtype=object)
 
     return decode(ids)
 
