@@ -14,12 +14,14 @@ repeated rows are ordinary; an empty table gives no sequences.
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,37 +36,67 @@ SEQUENCE_TOKENS = 2048
 #: Id that ends every document.
 END_ID = 1
 
-#: Remembered words per Python worker; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 300_000
+#: Remembered chunks and words per Python worker; beyond it a memory starts afresh.
+REMEMBERED = 800_000
+
+#: How the tokenizer cuts a chunk into words.
+WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+
+#: Chunks whose lower case and normal form are the same in every library.
+_PLAIN = regex.compile(r"[\x21-\x7e\xa1-\xff]+")
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in the vocabulary: printable bytes
+    for themselves, the others in order for the letters from U+0100 on."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(0x100 + i) for i, b in enumerate(others)}
+
+
+class _Memory(dict):
+    """Remembers what ``find`` returned for each key."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self._find = find
+
+    def __missing__(self, key: str) -> bytes:
+        found = self._find(key)
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[key] = found
+        return found
 
 
 class WordEncoder:
     """Ids of a text from a tokenizer that drops white space and splits words.
 
     No id spans white space with such a tokenizer, so the ids of a text are
-    those of its blank-separated chunks in order.  Remembering chunks saves
-    most of the work on natural text.  Ids are little-endian unsigned 32-bit.
+    those of its blank-separated chunks in order, and those of a chunk are the
+    ids of its words.  Remembering both saves most of the work on natural text.
+    Ids are little-endian unsigned 32-bit.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {"": b""}
+        self._model = self._tokenizer.model
+        self._letters = _byte_letters()
+        self._words = _Memory(self._word)
+        self._chunks = _Memory(self._chunk)
+
+    def _word(self, word: str) -> bytes:
+        letters = word.encode().decode("latin-1").translate(self._letters)
+        return array("I", [t.id for t in self._model.tokenize(letters)]).tobytes()
 
-    def _learn(self, chunks: list[str]) -> dict[str, bytes]:
-        found = self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return {c: np.asarray(e.ids, "<u4").tobytes() for c, e in zip(chunks, found, strict=True)}
+    def _chunk(self, chunk: str) -> bytes:
+        if _PLAIN.fullmatch(chunk):
+            return b"".join(map(self._words.__getitem__, WORDS.findall(chunk.lower())))
+        return array("I", self._tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        for text in texts:
-            chunks = (text or "").replace("\n", " ").split(" ")
-            if len(self._known) > REMEMBERED_WORDS:
-                self._known = {"": b""}
-            known = self._known
-            new = list({c for c in chunks if c not in known})
-            if new:
-                known.update(self._learn(new))
-            yield b"".join(map(known.__getitem__, chunks))
+    def encode(self, text: str | None) -> bytes:
+        return b"".join(map(self._chunks.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=2)
@@ -90,9 +122,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_TO
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 rows = []
-                texts = part.column(1).to_pylist()
-                for doc, ids in zip(part.column(0).to_pylist(), encoder.encode(texts), strict=True):
-                    ids += end
+                for doc, text in zip(*(c.to_pylist() for c in part.columns), strict=True):
+                    ids = encoder.encode(text) + end
                     total = len(ids) // 4
                     for start in range(0, total, length):
                         piece = ids[4 * start : 4 * (start + length)]
