@@ -9,10 +9,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copresence.llm import packing, tokens
+from copresence.llm import packing, quality, tokens
+
+#: Least quality score of a document that is kept.
+KEEP_SCORE = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +45,22 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.token_pieces(docs, vocabulary("word_bpe_49k.json"))
     digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack(digests)
+
+
+def _held_out(remainder: int, parts: int) -> Column:
+    """Whether a document is kept out of training, decided by its id alone."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == remainder
+
+
+def quality_model(spark: SparkSession, folder: str) -> quality.AdditiveModel:
+    """The quality model, learned from the labels outside the held-out fifth."""
+    labels = _table(spark, folder, "labels").filter(~_held_out(0, 5))
+    return quality.fit_quality(_table(spark, folder, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality; ``predicted`` is 1 for those worth keeping."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = quality.score_quality(docs, quality_model(spark, folder))
+    kept = (F.col("score") >= KEEP_SCORE).cast("int")
+    return scored.select("doc_id", _held_out(0, 5).alias("held_out"), "score", kept.alias("predicted"))
