@@ -12,7 +12,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copresence.llm import packing, quality, tokens
+from copresence.llm import packing, quality, tokens, toxicity
+
+#: Least toxicity score of a document that counts as toxic.
+TOXIC_SCORE = 0.7
 
 #: Least quality score of a document that is kept.
 KEEP_SCORE = 0.3
@@ -64,3 +67,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = quality.score_quality(docs, quality_model(spark, folder))
     kept = (F.col("score") >= KEEP_SCORE).cast("int")
     return scored.select("doc_id", _held_out(0, 5).alias("held_out"), "score", kept.alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's toxicity with a grammar learned from the labels
+    outside the held-out third."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").filter(~_held_out(1, 3))
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    toxic = (F.col("score") >= TOXIC_SCORE).cast("int")
+    return scored.select("doc_id", _held_out(1, 3).alias("held_out"), "score", toxic.alias("predicted"))
