@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copresence.llm import packing, quality, tokens, toxicity
+from copresence.llm import exact_dedup, packing, quality, tokens, top_k, toxicity
 
 #: Least toxicity score of a document that counts as toxic.
 TOXIC_SCORE = 0.7
@@ -77,3 +77,23 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
     toxic = (F.col("score") >= TOXIC_SCORE).cast("int")
     return scored.select("doc_id", _held_out(1, 3).alias("held_out"), "score", toxic.alias("predicted"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the row of its text that stays.  Odd ids arrive as a
+    new batch on top of a snapshot of the even ones."""
+    docs = _table(spark, folder, "documents")
+    found = exact_dedup.find_copies(docs, F.coalesce(F.col("doc_id") % 2 == 0, F.lit(False)))
+    return found.select(
+        "doc_id",
+        "keep_id",
+        "group_size",
+        (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest integer inner products for every twentieth vector."""
+    vectors = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return top_k.best_products(vectors, F.col("id") % 20 == 0, k=20, scale=64)
