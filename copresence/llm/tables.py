@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copresence.llm import exact_dedup, packing, quality, tokens, top_k, toxicity
+from copresence.llm import exact_dedup, line_dedup, packing, quality, sharding, tokens, top_k, toxicity
 
 #: Least toxicity score of a document that counts as toxic.
 TOXIC_SCORE = 0.7
@@ -97,3 +97,30 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 highest integer inner products for every twentieth vector."""
     vectors = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     return top_k.best_products(vectors, F.col("id") % 20 == 0, k=20, scale=64)
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Put every document into one of eight shards of equal row counts, equal
+    texts together."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, folder, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("bigint").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("digest"),
+    )
+    placed = sharding.shard_rows(docs, F.col("digest"), 8)
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier line nearly repeats."""
+    return line_dedup.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
