@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copresence.llm import exact_dedup, line_dedup, packing, quality, sharding, tokens, top_k, toxicity
+from copresence.llm import exact_dedup, jaccard, line_dedup, packing, quality, sharding, tokens, top_k, toxicity
 
 #: Least toxicity score of a document that counts as toxic.
 TOXIC_SCORE = 0.7
@@ -124,3 +124,8 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier line nearly repeats."""
     return line_dedup.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of near duplicates that it belongs to."""
+    return jaccard.near_duplicates(_table(spark, folder, "documents"))
