@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copresence.llm import exact_dedup, jaccard, line_dedup, packing, quality, sharding, tokens, top_k, toxicity
+from copresence.llm import exact_dedup, jaccard, line_dedup, packing, pii, quality, sharding, tokens, top_k, toxicity
 
 #: Least toxicity score of a document that counts as toxic.
 TOXIC_SCORE = 0.7
@@ -129,3 +129,16 @@ def distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near duplicates that it belongs to."""
     return jaccard.near_duplicates(_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Find personal data in every document: counts and places by kind."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(docs, pii.fit_secrets(docs))
+    base = list(pii.PATTERNS)
+    return found.select(
+        "doc_id",
+        *[F.size(k).cast("bigint").alias(f"n_{k}") for k in base],
+        F.sha2(pii.span_list(base), 256).alias("base_sha256"),
+        pii.span_list([*base, "secret"]).alias("spans"),
+    )
