@@ -1,10 +1,41 @@
-"""The corpus pipeline: from raw documents to packed training sequences."""
+"""The corpus pipeline: from raw documents to packed training sequences.
+
+Each stage takes the session, the documents that the stage before it kept, and the
+folder of stored tables.  All stages but the last return the columns of
+``documents``; the last returns one row per piece of a training sequence.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from copresence.llm import exact_dedup, jaccard, packing, pii, quality, tables
+from copresence.operators.joins import materialise
+
+
+def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that the quality classifier rejects."""
+    scored = quality.score_quality(docs, tables.quality_model(spark, folder), out="_score")
+    return scored.filter(F.col("_score") >= tables.KEEP_SCORE).drop("_score")
+
+
+def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Of equal texts, keep the row with the largest id."""
+    kept = exact_dedup.find_copies(docs, F.coalesce(F.col("doc_id") % 2 == 0, F.lit(False)))
+    return docs.join(kept.filter("doc_id = keep_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Of each group of near duplicates, keep the row with the smallest id."""
+    kept = jaccard.near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+
 
-from copresence.llm import packing, tables
+def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Replace personal data by its kind, and count characters anew."""
+    clean = pii.redact(pii.find_personal_data(docs, pii.fit_secrets(docs)))
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -12,12 +43,19 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return packing.pack(packing.token_pieces(docs, tables.vocabulary("word_bpe_49k.json")))
 
 
-STAGES = [("packing", pack_sequences)]
+STAGES = [
+    ("quality classifier", keep_good),
+    ("exact dedup", drop_copies),
+    ("n-gram Jaccard join", drop_near_copies),
+    ("personal data", redact_personal_data),
+    ("packing", pack_sequences),
+]
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply every stage to the table ``documents`` in ``folder``, in order."""
+    """Apply every stage to the table ``documents`` in ``folder``, each result stored
+    as Parquet before the next stage reads it."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for _, stage in STAGES:
-        docs = stage(spark, docs, folder)
-    return docs
+    for _, stage in STAGES[:-1]:
+        docs = materialise(stage(spark, docs, folder))
+    return STAGES[-1][1](spark, docs, folder)
