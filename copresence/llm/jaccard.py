@@ -25,6 +25,7 @@ null id are returned without a component.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,7 @@ COMMON_DOCS = 24
 COLUMN_DOCS = 64
 
 #: Hashes by which documents are put into groups.
-GROUPINGS = 3
+GROUPINGS = 8
 
 _BITS = 48
 _MARK = -(2**63)
@@ -139,15 +140,23 @@ def _named(sets: DataFrame, side: str) -> DataFrame:
 
 
 def _group_links(sets: DataFrame) -> DataFrame:
-    """Links between documents and the first one with the same smallest hash."""
+    """Links between documents and one other with the same smallest hash.
+
+    By the first hash, the other is the document whose tokens are most common on
+    average: of many variants of a text, the one closest to what they share.  By
+    the further hashes it is any, which reaches variants far from the centre.
+    """
+    levels = F.aggregate("tokens", F.lit(0).cast("bigint"), lambda total, t: total + F.shiftright(t, _BITS))
+    central = F.struct((levels / F.col("n_shingles")).alias("level"), -F.col("doc_id"))
     found = []
     for seed in range(GROUPINGS):
         least = F.array_min(F.transform("tokens", lambda t: F.xxhash64(t, F.lit(seed))))
-        keyed = materialise(sets.select("doc_id", least.alias("key")))
-        firsts = keyed.groupBy("key").agg(F.min("doc_id").alias("b"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+        order = F.xxhash64("doc_id", F.lit(seed)) if seed else central
+        keyed = sets.select("doc_id", least.alias("key"), order.alias("order"))
+        firsts = keyed.groupBy("key").agg(F.max_by("doc_id", "order").alias("b"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
         pairs = keyed.withColumnRenamed("doc_id", "a").join(firsts, "key").filter("a <> b").select("a", "b")
         found.append(pairs)
-    pairs = found[0].union(found[1]).union(found[2]).distinct()
+    pairs = materialise(reduce(DataFrame.union, found).distinct())
     return pairs.join(_named(sets, "a"), "a").join(_named(sets, "b"), "b").filter(_alike("a", "b")).select("a", "b")
 
 
@@ -157,22 +166,26 @@ def _needed() -> Column:
 
 
 def _matrix_links(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Links between documents of different groups."""
-    grouped = sets.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id"))
+    """Links between documents of different groups.
+
+    Of two groups, the documents of the smaller one look at the other.
+    """
+    sized = groups.join(groups.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component").withColumnRenamed("id", "doc_id")
+    group = F.struct(F.coalesce("size", F.lit(1)).alias("size"), F.coalesce("component", "doc_id").alias("id"))
+    grouped = materialise(sets.join(sized, "doc_id", "left").withColumn("group", group).drop("size", "component"))
     rarest = F.slice("tokens", 1, F.size("tokens") - _needed() + 1)
     probes = materialise(grouped.select("doc_id", "group", F.explode(rarest).alias("token")))
     matrix = probes.select("token", "group").distinct()
     several = matrix.groupBy("token").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("token")
     matrix = materialise(matrix.join(several, "token"))
-    looks = probes.withColumnRenamed("group", "own").join(matrix, "token").filter("own <> group").select("doc_id", "group").distinct()
+    looks = probes.withColumnRenamed("group", "own").join(matrix, "token").filter("own < group").select("doc_id", "group").distinct()
     looks = materialise(looks)
     opened = grouped.join(looks.select("group").distinct(), "group", "left_semi").select("group", "doc_id", "n_shingles", "tokens")
     sizes = opened.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / COLUMN_DOCS).alias("columns"))
     members = materialise(opened.join(sizes, "group").withColumn("column", F.pmod(F.xxhash64("doc_id"), F.col("columns"))))
-    union = members.select("group", "column", F.explode("tokens").alias("token")).distinct()
-    asked = looks.join(sets, "doc_id").select("doc_id", "group", _needed().alias("needed"), F.explode("tokens").alias("token"))
-    bound = asked.join(union, ["group", "token"]).groupBy("doc_id", "group", "column", "needed").agg(F.count(F.lit(1)).alias("held"))
-    worth = bound.filter("held >= needed").select(F.col("doc_id").alias("a"), "group", "column")
+    union = members.groupBy("group", "column").agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("union"))
+    asked = looks.join(union, "group").join(sets, "doc_id")
+    worth = asked.filter(F.size(F.array_intersect("tokens", "union")) >= _needed()).select(F.col("doc_id").alias("a"), "group", "column")
     inside = members.select("group", "column", F.col("doc_id").alias("b"), F.col("n_shingles").alias("b_n"), F.col("tokens").alias("b_tokens"))
     return worth.join(inside, ["group", "column"]).join(_named(sets, "a"), "a").filter(_alike("a", "b")).select("a", "b")
 
