@@ -91,7 +91,8 @@ def shard_rows(docs: DataFrame, link: Column, shards: int = 8) -> DataFrame:
     ``docs`` needs ``doc_id``; its other columns are kept.  Slots count from 0 in
     every shard without gaps.
     """
-    stored = materialise(docs.withColumn("link", link).withColumn("home", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")))
+    home = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
+    stored = materialise(docs.select("doc_id", F.struct("*").alias("row"), link.alias("link"), home.alias("home")))
     rows = stored.count()
     quota = rows // shards
     groups = stored.filter("link IS NOT NULL").groupBy("link").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
@@ -106,4 +107,4 @@ def shard_rows(docs: DataFrame, link: Column, shards: int = 8) -> DataFrame:
     counts = {r["shard"]: r["count"] for r in wished.groupBy("shard").count().collect()}
     ranked = number_within(wished, ["shard"], ["doc_id"], "_rank", rows)
     shard, slot = _placed(F.col("shard"), F.col("_rank"), counts, shards)
-    return ranked.select(*docs.columns, shard.alias("shard"), slot.alias("slot"))
+    return ranked.select("row.*", shard.alias("shard"), slot.alias("slot"))
