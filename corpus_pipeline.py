@@ -16,8 +16,9 @@ from copresence.operators.joins import materialise
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    scored = quality.score_quality(docs, tables.quality_model(spark, folder), out="_score")
-    return scored.filter(F.col("_score") >= tables.KEEP_SCORE).drop("_score")
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    scored = quality.score_quality(rows, tables.quality_model(spark, folder))
+    return scored.filter(F.col("score") >= tables.KEEP_SCORE).select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,8 +35,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by its kind, and count characters anew."""
-    clean = pii.redact(pii.find_personal_data(docs, pii.fit_secrets(docs)))
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    clean = pii.redact(pii.find_personal_data(rows, pii.fit_secrets(docs)))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
+    return clean.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
