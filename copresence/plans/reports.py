@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from copresence.operators.scan import Agg, prefix_scan
 from copresence.operators.sequences import timelines
-from copresence.operators.joins import semi_join
+from copresence.operators.joins import materialise, semi_join
 from copresence.plans.tracing import STRICT, TOLERANT, Trace
 from copresence.schema import ENTER, EXIT, PERSON, STATION
 
@@ -94,14 +94,15 @@ def contacts_per_exposed_station(trace: Trace) -> DataFrame:
     )
 
 
-def station_contact_count_approx(trace: Trace, rsd: float = 0.01) -> DataFrame:
+def station_contact_count_approx(trace: Trace, log_buckets: int = 14) -> DataFrame:
     """Per exposed station, a HyperLogLog estimate of distinct non-null people seen there.
 
     Sketches merge across partitions, so a busy station never gathers its
-    people in one place.  ``rsd`` is the relative standard deviation.
+    people in one place.  With 2**14 buckets the relative standard deviation
+    is below 1%, and small stations are counted exactly.
     """
     return trace.station_events.groupBy(STATION).agg(
-        F.approx_count_distinct(PERSON, rsd).cast("double").alias("approx_people")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(PERSON, F.lit(log_buckets))), F.lit(0)).cast("double").alias("approx_people")
     )
 
 
@@ -195,3 +196,17 @@ def numbered(df: DataFrame, column: str) -> DataFrame:
     )
     null_row = tail.filter(F.col("_has_null") == 1).select("position", F.lit(None).cast(df.schema[column].dataType).alias(column))
     return positions.unionByName(null_row)
+
+
+def merged_exposure_windows(trace: Trace) -> DataFrame:
+    """Per exposed station, the union of its exposure windows as disjoint intervals.
+
+    Windows that overlap or share an endpoint become one.  A window opens a new
+    interval when it starts after every earlier window's end; the running number
+    of such openings names the interval.
+    """
+    windows = trace.counted_windows().groupBy(STATION, "lo").agg(F.max("hi").alias("hi"))
+    ends = materialise(prefix_scan(windows, [STATION], "lo", [Agg("reached", "max", "hi", inclusive=False)]))
+    opens = F.when(F.col("reached").isNull() | (F.col("lo") > F.col("reached")), 1).otherwise(0)
+    named = prefix_scan(ends.withColumn("opens", opens), [STATION], "lo", [Agg("interval", "sum", "opens")])
+    return named.groupBy(STATION, "interval").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).drop("interval")

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from copresence.operators import membership
 from copresence.operators.pairing import STRICT, TOLERANT, counted_visits
 from copresence.operators.scan import expand_counts
 from copresence.plans import jobs, numeric, reports
@@ -55,7 +56,7 @@ def watchlist_distinct(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watchlist_events(spark: SparkSession, folder: str) -> DataFrame:
-    return trace(spark, folder).listed_events.select(*LOG_COLUMNS)
+    return membership.watchlist_events(presence_log(spark, folder), watchlist(spark, folder)).select(*LOG_COLUMNS)
 
 
 def exposed_stations(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,8 +142,18 @@ def time_range(spark: SparkSession, folder: str) -> DataFrame:
     return reports.time_range(presence_log(spark, folder))
 
 
-def exposure_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.exposure_profile(trace(spark, folder))
+def exposure_profile(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The profile's summary; its parts are stored as the Parquet tables
+    ``exposed_stations`` and ``exposed_rows`` in ``out``, or in a new work folder."""
+    parts = profile(spark, folder)
+    out = out or work_folder(spark, "profile")
+    for name in ("exposed_stations", "exposed_rows"):
+        parts[name].write.parquet(f"{out}/{name}")
+    return parts["summary"]
+
+
+def station_exposure_windows_merged(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.merged_exposure_windows(trace(spark, folder)).select(STATION, "lo", "hi")
 
 
 def profile(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -146,26 +146,26 @@ class Trace:
             raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
         if on_open_window not in ON_OPEN_WINDOW:
             raise ValueError(f"on_open_window must be one of {ON_OPEN_WINDOW}")
+        if on_open_window == "error":
+            self.refuse_open_windows()
         people = self.counted_overlapping_visits(mode).select(PERSON)
         if mode == TOLERANT:
             people = people.unionByName(self.unpaired_timelines().select(PERSON))
-        result = people.distinct()
-        if on_open_window == "error":
-            result = result.unionByName(self._open_window_guard())
-        return result
+        return people.distinct()
+
+    def refuse_open_windows(self) -> None:
+        """Fail if an exposed station has a watchlisted enter without an exit.
 
-    def _open_window_guard(self) -> DataFrame:
-        """No rows, or an error if an exposed station has an unmatched enter."""
+        The check runs at once, so that no later use of the list, however few
+        rows or columns it reads, can pass it by.
+        """
         open_ = open_window_stations(self.listed_events)
-        count = open_.agg(F.count(F.lit(1)).alias("n"), F.first(STATION, ignorenulls=False).alias("s"))
-        message = F.concat(
-            F.lit("open exposure window: "),
-            F.col("n").cast("string"),
-            F.lit(" exposed station(s) have more watchlisted enters than exits, e.g. station "),
-            F.coalesce(F.col("s"), F.lit("<null>")),
-        )
-        failing = F.when(F.col("n") > 0, F.raise_error(message)).cast("string")
-        return count.select(failing.alias(PERSON)).filter(F.col(PERSON).isNotNull())
+        found = open_.agg(F.count(F.lit(1)).alias("n"), F.first(STATION, ignorenulls=False).alias("station")).first()
+        if found["n"]:
+            raise ValueError(
+                f"open exposure window: {found['n']} exposed station(s) have more watchlisted enters"
+                f" than exits, e.g. station {found['station']}"
+            )
 
     def contact_lists(self, mode: str = STRICT) -> DataFrame:
         """Both lists as ``(list, person_id)`` rows: ``'station'`` and ``'time'``."""
