@@ -174,11 +174,16 @@ def _matrix_links(sets: DataFrame, groups: DataFrame) -> DataFrame:
     group = F.struct(F.coalesce("size", F.lit(1)).alias("size"), F.coalesce("component", "doc_id").alias("id"))
     grouped = materialise(sets.join(sized, "doc_id", "left").withColumn("group", group).drop("size", "component"))
     rarest = F.slice("tokens", 1, F.size("tokens") - _needed() + 1)
-    probes = materialise(grouped.select("doc_id", "group", F.explode(rarest).alias("token")))
-    matrix = probes.select("token", "group").distinct()
+    placed = grouped.select("doc_id", "group", "n_shingles", F.size("tokens").alias("held"), F.posexplode(rarest).alias("at", "token"))
+    probes = materialise(placed.withColumn("rest", F.col("held") - F.col("at")).drop("held", "at"))
+    matrix = probes.groupBy("token", "group").agg(F.max("rest").alias("most_rest"), F.min("n_shingles").alias("least_n"))
     several = matrix.groupBy("token").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("token")
     matrix = materialise(matrix.join(several, "token"))
-    looks = probes.withColumnRenamed("group", "own").join(matrix, "token").filter("own < group").select("doc_id", "group").distinct()
+    # From their first common token on, two sets share at most what is left of
+    # the shorter rest; a link needs three sevenths of both sizes.
+    reaches = 7 * F.least("rest", "most_rest") >= 3 * (F.col("n_shingles") + F.col("least_n"))
+    looks = probes.withColumnRenamed("group", "own").join(matrix, "token").filter(F.expr("own < group") & reaches)
+    looks = looks.select("doc_id", "group").distinct()
     looks = materialise(looks)
     opened = grouped.join(looks.select("group").distinct(), "group", "left_semi").select("group", "doc_id", "n_shingles", "tokens")
     sizes = opened.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / COLUMN_DOCS).alias("columns"))
