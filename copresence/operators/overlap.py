@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from copresence.operators.joins import materialise
 from copresence.operators.scan import Agg, prefix_scan
 from copresence.schema import STATION
-from copresence.session import broadcast_max_rows
+from copresence.session import broadcast_max_bytes, broadcast_max_rows
 
 #: Most windows a station may have for the broadcast test to be used.
 MAX_WINDOWS_PER_STATION = 256
@@ -58,10 +58,13 @@ def overlapping(visits: DataFrame, windows: DataFrame) -> DataFrame:
     """
     starts = materialise(merged_starts(windows))
     stats = starts.groupBy(STATION).count().agg(
-        F.coalesce(F.sum("count"), F.lit(0)).alias("total"), F.coalesce(F.max("count"), F.lit(0)).alias("widest")
+        F.coalesce(F.sum("count"), F.lit(0)).alias("total"),
+        F.coalesce(F.max("count"), F.lit(0)).alias("widest"),
+        F.coalesce(F.sum(F.col("count") * F.octet_length(STATION)), F.lit(0)).alias("bytes"),
     ).first()
-    limit = broadcast_max_rows(visits.sparkSession)
-    if stats["total"] <= limit and stats["widest"] <= MAX_WINDOWS_PER_STATION:
+    spark = visits.sparkSession
+    few = stats["total"] <= broadcast_max_rows(spark) and stats["bytes"] <= broadcast_max_bytes(spark)
+    if few and stats["widest"] <= MAX_WINDOWS_PER_STATION:
         return overlapping_broadcast(visits, starts)
     return overlapping_sweep(visits, starts)
 
@@ -74,7 +77,12 @@ def overlapping_broadcast(visits: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def overlapping_sweep(visits: DataFrame, windows: DataFrame) -> DataFrame:
-    """The overlap test by a per-station sweep; any number of windows."""
+    """The overlap test by a per-station sweep; any number of windows.
+
+    The visits are stored first: the sweep reads their exit times and then joins
+    its result back to them.
+    """
+    visits = materialise(visits)
     reach = reach_at_exits(visits, windows).select(
         F.col(STATION).alias("_r_station"), F.col("exit_ts").alias("_r_exit"), "reach"
     )

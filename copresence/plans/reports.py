@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from copresence.operators.scan import Agg, prefix_scan
 from copresence.operators.sequences import timelines
-from copresence.operators.joins import materialise, semi_join
+from copresence.operators.joins import flag_members, materialise, semi_join
 from copresence.plans.tracing import STRICT, TOLERANT, Trace
 from copresence.schema import ENTER, EXIT, PERSON, STATION
 
@@ -24,28 +24,23 @@ def time_range(log: DataFrame) -> DataFrame:
 def exposure_profile(trace: Trace) -> DataFrame:
     """One row: time range, exposed-station count, rows at exposed stations, watchlisted rows.
 
-    The inputs are tagged, unioned and folded in one global aggregate, so the
-    log's time column is read once for both ends of the range.
+    One scan of the log: watchlisted rows are flagged, each station is summed up,
+    and the stations' sums are folded into one row.
     """
-    def tagged(df: DataFrame, tag: str, value) -> DataFrame:
-        return df.select(F.lit(tag).alias("k"), value.cast("bigint").alias("v"))
-
-    parts = (
-        tagged(trace.log, "ts", F.col("ts"))
-        .unionByName(tagged(trace.exposed_stations, "n_exposed_stations", F.lit(1)))
-        .unionByName(tagged(trace.station_events, "n_exposed_rows", F.lit(1)))
-        .unionByName(tagged(trace.listed_events, "n_watchlisted_rows", F.lit(1)))
+    rows = flag_members(trace.log.select(STATION, PERSON, "ts"), trace.watch, [PERSON], "listed")
+    stations = rows.groupBy(STATION).agg(
+        F.min("ts").alias("min_ts"),
+        F.max("ts").alias("max_ts"),
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("listed").alias("n_listed"),
     )
-
-    def pick(tag):
-        return F.when(F.col("k") == tag, F.col("v"))
-
-    return parts.agg(
-        F.min(pick("ts")).alias("min_ts"),
-        F.max(pick("ts")).alias("max_ts"),
-        F.count(pick("n_exposed_stations")).cast("bigint").alias("n_exposed_stations"),
-        F.count(pick("n_exposed_rows")).cast("bigint").alias("n_exposed_rows"),
-        F.count(pick("n_watchlisted_rows")).cast("bigint").alias("n_watchlisted_rows"),
+    exposed = F.col("n_listed") > 0
+    return stations.agg(
+        F.min("min_ts").cast("bigint").alias("min_ts"),
+        F.max("max_ts").cast("bigint").alias("max_ts"),
+        F.count_if(exposed).alias("n_exposed_stations"),
+        F.coalesce(F.sum(F.when(exposed, F.col("n"))), F.lit(0)).cast("bigint").alias("n_exposed_rows"),
+        F.coalesce(F.sum("n_listed"), F.lit(0)).cast("bigint").alias("n_watchlisted_rows"),
     )
 
 
@@ -165,7 +160,11 @@ def preview(df: DataFrame, order: list[str], n: int = 20) -> DataFrame:
 
 
 def mode_difference(trace: Trace) -> DataFrame:
-    """People on exactly one of the strict and tolerant time-level lists."""
+    """People on exactly one of the strict and tolerant time-level lists.
+
+    Both lists read the visits, so these are stored first.
+    """
+    trace.counted_visits = materialise(trace.counted_visits)
     strict = trace.time_contacts(STRICT).select(PERSON, F.lit(True).alias("s"))
     tolerant = trace.time_contacts(TOLERANT).select(F.col(PERSON).alias("_p"), F.lit(True).alias("t"))
     both = strict.join(tolerant, strict[PERSON].eqNullSafe(tolerant["_p"]), "full_outer")
@@ -198,6 +197,29 @@ def numbered(df: DataFrame, column: str) -> DataFrame:
     return positions.unionByName(null_row)
 
 
+def exposure_overlap_seconds(trace: Trace) -> DataFrame:
+    """Per time-level contact and station: seconds of their visits inside exposure windows.
+
+    Time that several windows cover counts once.  The windows are merged, and a
+    running sum gives the covered seconds up to any time; a visit's share is the
+    difference between its exit and its entry.  Visits never meet windows pairwise.
+    """
+    visits = trace.counted_overlapping_visits(STRICT)
+    ends = F.array(
+        F.struct(F.col("exit_ts").alias("t"), F.col("n").cast("bigint").alias("weight")),
+        F.struct(F.col("entry_ts").alias("t"), (-F.col("n")).cast("bigint").alias("weight")),
+    )
+    ends = materialise(visits.select(STATION, PERSON, F.inline(ends)).groupBy(STATION, PERSON, "t").agg(F.sum("weight").alias("weight")))
+    windows = merged_exposure_windows(trace).select(STATION, F.col("lo").alias("t"), (F.col("hi") - F.col("lo")).alias("length"), "hi")
+    points = windows.unionByName(ends.select(STATION, "t").distinct(), allowMissingColumns=True)
+    points = points.groupBy(STATION, "t").agg(F.sum("length").alias("length"), F.max("hi").alias("hi"))
+    swept = prefix_scan(points, [STATION], "t", [Agg("begun", "sum", "length"), Agg("reached", "max", "hi")])
+    ahead = F.greatest(F.coalesce(F.col("reached") - F.col("t"), F.lit(0)), F.lit(0))
+    covered = swept.select(F.col(STATION).alias("_station"), F.col("t").alias("_t"), (F.col("begun") - ahead).alias("covered"))
+    joined = ends.join(covered, ends[STATION].eqNullSafe(covered["_station"]) & (ends["t"] == covered["_t"]))
+    return joined.groupBy(STATION, PERSON).agg(F.sum(F.col("weight") * F.col("covered")).cast("bigint").alias("overlap_seconds"))
+
+
 def merged_exposure_windows(trace: Trace) -> DataFrame:
     """Per exposed station, the union of its exposure windows as disjoint intervals.
 

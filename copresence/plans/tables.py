@@ -133,6 +133,10 @@ def time_contact_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.time_contact_summary(trace(spark, folder))
 
 
+def exposure_overlap_seconds(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.exposure_overlap_seconds(trace(spark, folder))
+
+
 def matched_timelines(spark: SparkSession, folder: str) -> DataFrame:
     return reports.matched_timelines(trace(spark, folder))
 

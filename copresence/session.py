@@ -18,6 +18,10 @@ from pyspark.sql import SparkSession
 BROADCAST_MAX_ROWS_CONF = "copresence.broadcast.maxRows"
 DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
 
+#: Most bytes of text in such a side; identifiers have no promised length.
+BROADCAST_MAX_BYTES_CONF = "copresence.broadcast.maxBytes"
+DEFAULT_BROADCAST_MAX_BYTES = 128 << 20
+
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -43,6 +47,12 @@ def broadcast_max_rows(spark: SparkSession) -> int:
     return int(value) if value else DEFAULT_BROADCAST_MAX_ROWS
 
 
+def broadcast_max_bytes(spark: SparkSession) -> int:
+    """The bound on a side's text below which it is broadcast."""
+    value = spark.conf.get(BROADCAST_MAX_BYTES_CONF, None)
+    return int(value) if value else DEFAULT_BROADCAST_MAX_BYTES
+
+
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for checkpoints, if any."""
     sc = spark.sparkContext

@@ -13,13 +13,14 @@ table.  Four results are kept:
   (station, person) pairs seen so far and adds, besides the batch's own
   contacts, the earlier visitors of newly exposed stations.
 * :func:`time_contacts_stream` — the strict time-level list.  A late event can
-  re-pair windows and visits, so each micro-batch stores its rows, recomputes
-  the contact sites of the stations it touched from their whole stored
-  history, replaces those stations in the current set of sites, and writes a
-  new snapshot of the list plus the people added and removed.
+  re-pair windows and visits, so each micro-batch stores its rows, pairs the
+  stored times of its people anew (those of everyone at stations where
+  watchlisted rows arrived), replaces them in the current set of contact sites,
+  and writes a new snapshot of the list plus the people added and removed.
 
 State lives in Parquet tables under the query's state folder, partitioned by
-station bucket so a batch reads only the buckets of the stations it touches.
+station bucket.  A batch first fetches the bucket numbers of its stations and
+filters the state by them, so it reads only those folders.
 Every state row carries its batch id and each batch reads only earlier
 batches, so a batch that is re-run after a failure sees exactly what it saw
 the first time; writes that must not repeat overwrite their own batch's folder.
@@ -32,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from copresence.operators.joins import semi_join
+from copresence.operators.joins import flag_members, materialise, semi_join, temporary_tables
 from copresence.operators.membership import distinct_people
 from copresence.plans.tracing import STRICT, Trace
 from copresence.schema import PERSON, PRESENCE_LOG, STATION
@@ -48,6 +49,12 @@ def station_bucket(col: str = STATION):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(STATE_BUCKETS)).cast("int")
 
 
+def touched_buckets(stations: DataFrame) -> list[int]:
+    """The buckets of some stations: at most :data:`STATE_BUCKETS` numbers, which as
+    literals let a scan of the state skip all other folders."""
+    return [r["bucket"] for r in stations.select(station_bucket().alias("bucket")).distinct().collect()]
+
+
 def read_log_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A presence log arriving as Parquet files under ``path`` (a folder or glob)."""
     reader = spark.readStream.schema(PRESENCE_LOG)
@@ -124,10 +131,8 @@ class StationContactsUpdater:
 
         found = semi_join(pairs, exposed_now, [STATION]).select(PERSON)
         if earlier_sites is not None:
-            old = earlier_sites.withColumn("_b", F.col("bucket"))
-            newly_b = newly.withColumn("_b", station_bucket())
-            revisited = semi_join(old, newly_b, ["_b", STATION]).select(PERSON)
-            found = found.unionByName(revisited)
+            old = earlier_sites.filter(F.col("bucket").isin(touched_buckets(newly)))
+            found = found.unionByName(semi_join(old, newly, [STATION]).select(PERSON))
         added = found.distinct()
         if earlier_contacts is not None:
             added = added.join(
@@ -159,11 +164,11 @@ class TimeContactsUpdater:
 
     Tables: ``log`` (every arrived row, by batch and station bucket),
     ``sites`` (after each batch, the full current set of contact sites:
-    the previous set with the touched stations replaced by their
+    the previous set with the pairs that the batch affects replaced by their
     recomputation), ``people`` (the list after each batch) and ``changes``
     (people added or removed by each batch).  A batch reads one previous
-    version, so its cost follows the size of the result and of the touched
-    stations' history, not the number of batches so far.
+    version and the log buckets of its own stations, and pairs anew only what
+    :meth:`affected_history` returns.
     """
 
     def __init__(self, watchlist: DataFrame, state: str, mode: str = STRICT):
@@ -182,6 +187,21 @@ class TimeContactsUpdater:
                 return None
             raise
 
+    def affected_history(self, spark: SparkSession, pairs: DataFrame, relisted: DataFrame, batch_id: int) -> DataFrame:
+        """The stored rows that decide which contact sites a batch changes.
+
+        ``pairs`` are the batch's stations and people, ``relisted`` its stations
+        with watchlisted rows.  New rows of a watchlisted phone move the windows of
+        a station, so everyone there is tested again.  Elsewhere only the batch's
+        own people are, against windows made from the watchlisted rows.
+        """
+        log = spark.read.parquet(f"{self.state}/log").filter(F.col("batch") <= batch_id)
+        rows = log.filter(F.col("bucket").isin(touched_buckets(pairs))).select(*_LOG_COLUMNS)
+        rows = flag_members(rows, relisted, [STATION], "_moved")
+        rows = flag_members(rows, pairs, [STATION, PERSON], "_arrived")
+        rows = flag_members(rows, self.watchlist, [PERSON], "_listed")
+        return rows.filter("_moved OR _arrived OR _listed").select(*_LOG_COLUMNS)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         s = self.state
@@ -189,19 +209,17 @@ class TimeContactsUpdater:
             "bucket"
         ).parquet(f"{s}/log/batch={batch_id}")
 
-        touched = batch.select(STATION).distinct().withColumn("bucket", station_bucket())
-        history = spark.read.parquet(f"{s}/log").filter(F.col("batch") <= batch_id)
-        history = semi_join(history, touched, ["bucket", STATION]).select(*_LOG_COLUMNS)
-        recomputed = Trace(history, self.watchlist).time_contact_sites(self.mode)
-
-        previous = self._version(spark, "sites", batch_id - 1)
-        current = recomputed.select(STATION, PERSON)
-        if previous is not None:
-            kept = previous.join(
-                touched.select(F.col(STATION).alias("_s")), previous[STATION].eqNullSafe(F.col("_s")), "left_anti"
-            )
-            current = kept.select(STATION, PERSON).unionByName(current)
-        current.write.mode("overwrite").parquet(f"{s}/sites/batch={batch_id}")
+        with temporary_tables():
+            pairs = materialise(batch.select(STATION, PERSON).distinct())
+            relisted = materialise(semi_join(pairs, self.watchlist, [PERSON]).select(STATION).distinct())
+            history = self.affected_history(spark, pairs, relisted, batch_id)
+            current = Trace(history, self.watchlist).time_contact_sites(self.mode).select(STATION, PERSON)
+            previous = self._version(spark, "sites", batch_id - 1)
+            if previous is not None:
+                kept = semi_join(previous.select(STATION, PERSON), relisted, [STATION], "left_anti")
+                kept = semi_join(kept, pairs, [STATION, PERSON], "left_anti")
+                current = kept.unionByName(current).distinct()
+            current.write.mode("overwrite").parquet(f"{s}/sites/batch={batch_id}")
 
         now = spark.read.parquet(f"{s}/sites/batch={batch_id}").select(PERSON).distinct()
         now.write.mode("overwrite").parquet(f"{s}/people/batch={batch_id}")
