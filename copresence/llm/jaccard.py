@@ -188,9 +188,12 @@ def _matrix_links(sets: DataFrame, groups: DataFrame) -> DataFrame:
     opened = grouped.join(looks.select("group").distinct(), "group", "left_semi").select("group", "doc_id", "n_shingles", "tokens")
     sizes = opened.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / COLUMN_DOCS).alias("columns"))
     members = materialise(opened.join(sizes, "group").withColumn("column", F.pmod(F.xxhash64("doc_id"), F.col("columns"))))
-    union = members.groupBy("group", "column").agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("union"))
+    union = members.groupBy("group", "column").agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("union"), F.min("n_shingles").alias("least_n"))
     asked = looks.join(union, "group").join(sets, "doc_id")
-    worth = asked.filter(F.size(F.array_intersect("tokens", "union")) >= _needed()).select(F.col("doc_id").alias("a"), "group", "column")
+    # A link takes three sevenths of both sizes, so the smallest member sets the least overlap.
+    most = F.size(F.array_intersect("tokens", "union"))
+    reaches = (most >= _needed()) & (7 * most >= 3 * (F.col("n_shingles") + F.col("least_n")))
+    worth = asked.filter(reaches).select(F.col("doc_id").alias("a"), "group", "column")
     inside = members.select("group", "column", F.col("doc_id").alias("b"), F.col("n_shingles").alias("b_n"), F.col("tokens").alias("b_tokens"))
     return worth.join(inside, ["group", "column"]).join(_named(sets, "a"), "a").filter(_alike("a", "b")).select("a", "b")
 
