@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from copresence.operators import membership
 from copresence.operators.pairing import STRICT, TOLERANT, counted_visits
 from copresence.operators.scan import expand_counts
-from copresence.plans import jobs, numeric, reports
+from copresence.plans import cleaning, jobs, numeric, reports
 from copresence.plans.tracing import Trace
 from copresence.schema import PERSON, STATION
 from copresence.session import work_folder
@@ -195,6 +195,12 @@ def parse_presence_lines_table(spark: SparkSession, folder: str) -> DataFrame:
     return parse_presence_lines(presence_lines(spark, folder))
 
 
+def clean_log_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every valid event of the stored log and the raw lines once; rejected records
+    are stored beside it in ``out``, or in a new work folder."""
+    return cleaning.clean_log(presence_log(spark, folder), presence_lines(spark, folder), out or work_folder(spark, "clean"))
+
+
 def numeric_id_log(spark: SparkSession, folder: str) -> DataFrame:
     return numeric_log(presence_log(spark, folder))
 
