@@ -1,4 +1,7 @@
-"""Dropping lines that repeat an earlier line but for at most one word.
+"""Dropping lines that repeat an earlier line, exactly or but for one word.
+
+Exact copies are found by digest, whatever the line's length or script.  Lines of at
+least ``least_words`` words are also compared with those that differ in one word.
 
 The deletion neighbourhood of a line is the line itself and every line made by
 leaving out one word.  Two lines are within one edit (a word replaced, added or
@@ -9,9 +12,9 @@ variants are aggregated and joined back, and the words are then compared.
 Lines with no other line that shares half their words in place cannot have such
 a partner and are set aside first, which leaves few lines to expand.
 
-Words are separated by single blanks.  Lines of fewer than ``least_words`` words
-always stay, as do null texts.  Earliest means smallest ``doc_id``, then the line's
-place in the document.
+Words are separated by single blanks.  Empty lines always stay, since they part
+paragraphs, as do null texts.  Earliest means smallest ``doc_id``, then the line's place
+in the document.
 """
 
 from __future__ import annotations
@@ -21,7 +24,8 @@ from pyspark.sql import functions as F
 
 from copresence.operators.joins import materialise
 
-#: Shorter lines are too likely to be alike by chance.
+#: Shorter lines are too likely to be one word apart by chance; only their exact
+#: copies go.
 LEAST_WORDS = 8
 
 
@@ -30,11 +34,11 @@ def _hash(*parts: Column, seed: int) -> Column:
     return F.shiftright(F.xxhash64(*parts, F.lit(seed)), 22)
 
 
-def split_lines(docs: DataFrame, least_words: int) -> DataFrame:
-    """The lines long enough to compare: ``place`` (document and line), ``line``, ``words``."""
+def split_lines(docs: DataFrame) -> DataFrame:
+    """The lines that are not empty: ``place`` (document and line), ``line``, ``words``."""
     lines = docs.filter("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    return lines.select(F.struct("doc_id", "line_no").alias("place"), "line", words.alias("words")).filter(F.col("words") >= least_words)
+    return lines.select(F.struct("doc_id", "line_no").alias("place"), "line", words.alias("words")).filter("line <> ''")
 
 
 def _halves() -> Column:
@@ -104,9 +108,10 @@ def within_one_word(a: Column, b: Column) -> Column:
 
 def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Places ``doc_id``, ``line_no`` of lines that repeat or nearly repeat an earlier one."""
-    lines = split_lines(docs, least_words)
+    lines = split_lines(docs)
     digest = [F.xxhash64("line").alias("h0"), F.xxhash64("line", F.lit(1)).alias("h1")]
-    places = materialise(lines.select("place", *digest, _halves().alias("halves")))
+    halves = F.when(F.col("words") >= least_words, _halves())
+    places = materialise(lines.select("place", *digest, halves.alias("halves")))
     firsts = materialise(places.groupBy("h0", "h1", "halves").agg(F.min("place").alias("first")))
     halves = firsts.select("first", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("half")
@@ -119,7 +124,7 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
 
 
 def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Documents without the lines that an earlier line nearly repeats.
+    """Documents without the lines that repeat or nearly repeat an earlier one.
 
     Adds ``n_lines`` and ``n_dropped``, the document's lines before and how many
     of them went; other columns are kept.

@@ -122,7 +122,7 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that an earlier line nearly repeats."""
+    """Every document without the lines that repeat or nearly repeat an earlier one."""
     return line_dedup.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
 
 

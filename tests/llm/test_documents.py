@@ -142,7 +142,7 @@ def test_lines_go_when_an_earlier_one_is_a_word_apart(spark, empty):
                 at = rng.randrange(len(line))
                 line[at : at + rng.randrange(2)] = [rng.choice("xyz")] * rng.randrange(2)
             lines.append(" ".join(line))
-        rows.append((doc, "\n".join([*lines, "short line", ""]), None))
+        rows.append((doc, "\n".join([*lines, "short line", f"short {doc % 7}", "", "没有空格的一行", ""]), None))
     rows.append((99, None, None))
     seen, expected = [], {99: None}
     for doc, text, _ in rows[:-1]:
@@ -150,9 +150,9 @@ def test_lines_go_when_an_earlier_one_is_a_word_apart(spark, empty):
         for line in text.split("\n"):
             words = line.split(" ")
             long = len(words) >= line_dedup.LEAST_WORDS
-            if not long or not any(one_word_apart(words, s) for s in seen):
+            if not line or not any(words == s or (long and len(s) >= line_dedup.LEAST_WORDS and one_word_apart(words, s)) for s in seen):
                 kept.append(line)
-            if long:
+            if line:
                 seen.append(words)
         expected[doc] = "\n".join(kept)
     found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
