@@ -141,7 +141,7 @@ def pack_lengths(histogram: dict[int, int], capacity: int = SEQUENCE_TOKENS) ->
 
     Lengths are placed longest first.  Each goes into the packs that hold least,
     as many of them at once as there are pieces; where even those have no room,
-    new packs open.
+    new packs open, only as many as the pieces left fill.
     """
     open_packs: dict[int, list[tuple[tuple[int, ...], int]]] = defaultdict(list)
     fills: list[int] = []
@@ -159,7 +159,10 @@ def pack_lengths(histogram: dict[int, int], capacity: int = SEQUENCE_TOKENS) ->
         left = histogram[size]
         while left:
             if not fills or fills[0] + size > capacity:
-                put((size,), size, left)
+                each = capacity // size
+                for pieces, count in ((each, left // each), (left % each, 1)):
+                    if pieces and count:
+                        put((size,) * pieces, size * pieces, count)
                 break
             used = fills[0]
             pattern, count = open_packs[used].pop()

@@ -92,6 +92,15 @@ def test_packing_places_every_id_once(docs, texts, empty):
     assert packing.pack(packing.token_pieces(empty, path)).count() == 0
 
 
+def test_pieces_of_one_length_share_sequences():
+    for histogram, needed in (({300: 10_000}, 1667), ({2000: 5, 300: 13, 40: 6}, 8), ({1024: 3}, 2), ({1: 2049}, 2)):
+        patterns = packing.pack_lengths(histogram)
+        assert sum(count for _, count in patterns) == needed
+        for size, pieces in histogram.items():
+            assert sum(pattern.count(size) * count for pattern, count in patterns) == pieces
+        assert all(sum(pattern) <= packing.SEQUENCE_TOKENS for pattern, _ in patterns)
+
+
 def test_exact_copies_do_not_depend_on_the_split(docs, texts, empty):
     def key(text):
         return (text or "").encode().lower()
