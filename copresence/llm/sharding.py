@@ -1,74 +1,145 @@
 """Balanced label propagation: linked documents share a shard, row counts stay even.
 
 Documents with equal texts are linked.  Every document starts in a shard chosen
-by a hash of its id.  In each round, linked documents move towards the shard
-where most of their neighbours are, as far as that shard's quota of rows allows.
-Documents without links then fill what room is left, so shard sizes differ by at
-most one row.
-
-A group larger than a shard is split, since no shard may hold it whole.  A null
-text is linked with nothing: it has no text to share.  Repeated rows and null ids
-are placed like any other row; an empty table gives no rows.
+by a hash of its id.  In each round, every group that has no place yet wishes for
+the shard that holds most of its rows, of those with room for all of them, and
+shards admit groups until they are full.  Rounds go on until every group has its
+place or no shard has room for one.  Documents without links then fill what room is
+left, so shard sizes differ by at most one row.
+
+Large groups are few and are placed first, one by one.  A group that no shard can
+hold whole is split into pieces, which come after all whole groups and fill one
+shard after the other.  A null text is linked with nothing: it has no text to share.
+Repeated rows and null ids are placed like any other row; an empty table gives no
+rows.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from copresence.llm.ranking import number_within
 from copresence.operators.joins import materialise
 
-ROUNDS = 3
+#: A group of more than this share of a shard is large, and is split in pieces of
+#: about this size where no shard can hold it whole.
+PIECES_PER_SHARD = 64
 
-#: Moves are admitted in this many portions per target shard.
-PORTIONS = 1024
+#: Orders of admission within one class of group sizes.
+_PORTIONS = 2048
 
-#: A group is moved in pieces of at most this share of a shard.
-PIECES_PER_SHARD = 64
+
+def _quotas(rows: int, shards: int) -> list[int]:
+    return [rows // shards + (s < rows % shards) for s in range(shards)]
 
 
-def _admitted(wishes: list, free: dict[int, int]) -> dict[int, int]:
-    """How many portions each shard takes in before its free rows run out."""
-    taken, full = {}, set()
-    for shard, portion, rows in sorted(wishes):
+def _admitted(wishes: list[tuple[int, int, int]], free: list[int]) -> dict[int, int]:
+    """The last portion that each shard takes in; lowers ``free`` by their rows.
+
+    ``wishes`` are portion, shard and rows.  Once a shard has refused groups of one
+    class of sizes, smaller groups wait, so that the refused ones can choose again.
+    """
+    taken, full, refused = {}, set(), None
+    for portion, shard, rows in sorted(wishes):
+        if refused is not None and portion // _PORTIONS > refused:
+            break
         if shard in full or rows > free[shard]:
             full.add(shard)
+            refused = portion // _PORTIONS
             continue
         free[shard] -= rows
-        taken[shard] = portion + 1
+        taken[shard] = portion
     return taken
 
 
-def propagate(cells: DataFrame, shards: int, quota: int, rounds: int = ROUNDS) -> DataFrame:
-    """Move cells of linked rows towards the shard that holds most of their group.
+def place_large(cells: list[tuple], free: list[int]) -> tuple[list[tuple], dict]:
+    """Places of large groups, largest first, and the pieces of those that fit nowhere.
 
-    ``cells`` has ``link`` (the group), ``piece``, ``home`` (first shard),
-    ``shard`` (current one) and ``rows``.  No shard grows beyond ``quota``.
+    ``cells`` are link, piece, home and rows.  Lowers ``free`` by what is placed.
+    """
+    held, pieces = defaultdict(Counter), defaultdict(Counter)
+    for link, piece, home, rows in cells:
+        held[link][home] += rows
+        pieces[link][piece] += rows
+    placed, split = [], {}
+    for link in sorted(held, key=lambda k: (-held[k].total(), k)):
+        roomy = [s for s, room in enumerate(free) if room >= held[link].total()]
+        if not roomy:
+            split[link] = pieces[link]
+            continue
+        shard = max(roomy, key=lambda s: (held[link][s], free[s]))
+        free[shard] -= held[link].total()
+        placed += [(link, piece, shard) for piece in pieces[link]]
+    return placed, split
+
+
+def place_small(groups: DataFrame, free: list[int]) -> list[DataFrame]:
+    """Places of small groups: ``link``, ``piece`` and ``shard``.
+
+    ``groups`` has ``link``, ``rows`` and ``held``, the rows by home shard.  Lowers
+    ``free`` by what is placed.  Portions are on a log scale, so that a shard with
+    little room left still finds portions that fit.
+    """
+    placed = []
+    while True:
+        seed = F.lit(len(placed))
+        room = F.array(*map(F.lit, free))
+        choices = F.transform("held", lambda held, s: F.struct(held, F.xxhash64("link", s, seed), s.alias("shard")))
+        fitting = F.filter(choices, lambda c: F.get(room, c["shard"]) >= F.col("rows"))
+        drawn = F.log2(F.shiftrightunsigned(F.xxhash64("link", seed), 1) + F.lit(1.0))
+        portion = F.floor(32 * drawn).cast("int") - _PORTIONS * F.floor(F.log2("rows")).cast("int")
+        wished = groups.select("link", "rows", "held", F.array_max(fitting)["shard"].alias("wish"), portion.alias("portion"))
+        wished = materialise(wished.filter("wish IS NOT NULL"))
+        wishes = [tuple(r) for r in wished.groupBy("portion", "wish").agg(F.sum("rows")).collect()]
+        if not wishes:
+            return placed
+        taken = _admitted(wishes, free)
+        allowed = reduce(lambda a, b: a | b, [(F.col("wish") == s) & (F.col("portion") <= n) for s, n in taken.items()], F.lit(False))
+        placed.append(wished.filter(allowed).select("link", F.lit(0).cast("bigint").alias("piece"), F.col("wish").alias("shard")))
+        if all(portion <= taken.get(shard, portion - 1) for portion, shard, _ in wishes):
+            return placed
+        groups = wished.filter(~allowed)
+
+
+def place_pieces(split: dict, free: list[int]) -> list[tuple]:
+    """Places of the pieces of split groups, one shard after the other, roomiest first."""
+    placed = []
+    for link, pieces in split.items():
+        shard = max(range(len(free)), key=free.__getitem__)
+        for piece, rows in sorted(pieces.items()):
+            if rows > free[shard]:
+                shard = max(range(len(free)), key=free.__getitem__)
+            if rows <= free[shard]:
+                free[shard] -= rows
+                placed.append((link, piece, shard))
+    return placed
+
+
+def propagate(cells: DataFrame, shards: int, rows: int) -> DataFrame:
+    """The ``shard`` of every ``link`` and ``piece`` that has a place.
+
+    ``cells`` has ``link`` (the group), ``piece``, ``home`` (first shard), ``rows``
+    and ``large``.  ``rows`` counts all documents; no shard takes more than its part.
     """
-    for _ in range(rounds):
-        held = cells.groupBy("link", "shard").agg(F.sum("rows").alias("held"))
-        most = held.groupBy("link").agg(F.max_by("shard", F.struct("held", -F.col("shard"))).alias("wish"))
-        portion = F.pmod(F.xxhash64("link", "piece"), F.lit(PORTIONS)).cast("int")
-        wished = materialise(cells.join(most, "link").withColumn("portion", portion))
-        sizes = {r["shard"]: r["n"] for r in wished.groupBy("shard").agg(F.sum("rows").alias("n")).collect()}
-        free = {s: quota - sizes.get(s, 0) for s in range(shards)}
-        moving = wished.filter("wish <> shard").groupBy("wish", "portion").agg(F.sum("rows").alias("n")).collect()
-        if not moving:
-            return cells
-        taken = _admitted([tuple(r) for r in moving], free)
-        allowed = reduce(lambda a, b: a | b, [(F.col("wish") == s) & (F.col("portion") < n) for s, n in taken.items()], F.lit(False))
-        cells = wished.withColumn("shard", F.when(allowed, F.col("wish")).otherwise(F.col("shard"))).drop("wish", "portion")
-    return materialise(cells)
+    free = _quotas(rows, shards)
+    large = cells.filter("large").select("link", "piece", "home", "rows").collect()
+    placed, split = place_large([tuple(r) for r in large], free)
+    held = F.array(*[F.sum(F.when(F.col("home") == s, F.col("rows")).otherwise(0)) for s in range(shards)])
+    small = place_small(cells.filter("NOT large").groupBy("link").agg(F.sum("rows").alias("rows"), held.alias("held")), free)
+    placed += place_pieces(split, free)
+    schema = T.StructType([cells.schema["link"], T.StructField("piece", T.LongType()), T.StructField("shard", T.IntegerType())])
+    return reduce(DataFrame.union, small, cells.sparkSession.createDataFrame(placed, schema))
 
 
 def _placed(shard: Column, rank: Column, counts: dict[int, int], shards: int) -> tuple[Column, Column]:
     """Shard and slot of each row: its own shard while the quota lasts, then
     whatever room is left, in order of the shards."""
-    total = sum(counts.values())
-    quota = [total // shards + (s < total % shards) for s in range(shards)]
+    quota = _quotas(sum(counts.values()), shards)
     before = counts.get(-1, 0)
     spare = F.when(shard == -1, rank)
     for s in range(shards):
@@ -94,16 +165,14 @@ def shard_rows(docs: DataFrame, link: Column, shards: int = 8) -> DataFrame:
     home = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
     stored = materialise(docs.select("doc_id", F.struct("*").alias("row"), link.alias("link"), home.alias("home")))
     rows = stored.count()
-    quota = rows // shards
     groups = stored.filter("link IS NOT NULL").groupBy("link").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    pieces = F.ceil(F.col("n") * PIECES_PER_SHARD / max(quota, 1))
-    linked = materialise(
-        stored.join(groups, "link", "left").withColumn("piece", F.when(F.col("n").isNotNull(), F.pmod(F.xxhash64("doc_id", F.lit(1)), pieces)))
-    ).drop("n")
-    cells = linked.filter("piece IS NOT NULL").groupBy("link", "piece", "home").agg(F.count(F.lit(1)).alias("rows"))
-    final = propagate(cells.withColumn("shard", F.col("home")), shards, quota).drop("rows")
-    keys = ["link", "piece", "home"]
-    wished = materialise(linked.join(final, keys, "left").withColumn("shard", F.coalesce("shard", F.lit(-1))).drop(*keys))
+    pieces = F.ceil(F.col("n") * PIECES_PER_SHARD / max(rows // shards, 1))
+    piece = F.when(F.col("n").isNotNull(), F.pmod(F.xxhash64("doc_id", F.lit(1)), pieces))
+    linked = materialise(stored.join(groups, "link", "left").withColumn("piece", piece).withColumn("large", pieces > 1)).drop("n")
+    cells = linked.filter("piece IS NOT NULL").groupBy("link", "piece", "home", "large").agg(F.count(F.lit(1)).alias("rows"))
+    keys = ["link", "piece"]
+    final = propagate(materialise(cells), shards, rows)
+    wished = materialise(linked.join(final, keys, "left").withColumn("shard", F.coalesce("shard", F.lit(-1))).drop(*keys, "home", "large"))
     counts = {r["shard"]: r["count"] for r in wished.groupBy("shard").count().collect()}
     ranked = number_within(wished, ["shard"], ["doc_id"], "_rank", rows)
     shard, slot = _placed(F.col("shard"), F.col("_rank"), counts, shards)

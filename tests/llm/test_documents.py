@@ -181,6 +181,18 @@ def test_shards_are_even_and_keep_links(spark, empty):
     assert sharding.shard_rows(empty, F.col("text"), 4).count() == 0
 
 
+def test_groups_share_a_shard_while_one_has_room(spark):
+    """Pairs and larger groups next to one that takes more than a shard."""
+    for hot, pairs, tens in ((1000, 500, 60), (0, 1100, 0), (1000, 900, 20)):
+        links = ["hot"] * hot + [f"p{i // 2}" for i in range(2 * pairs)] + [f"t{i // 10}" for i in range(10 * tens)]
+        rows = [(i, links[i] if i < len(links) else None) for i in range(3007)]
+        found = sharding.shard_rows(spark.createDataFrame(rows, "doc_id long, link string"), F.col("link"), 8).toPandas()
+        sizes = found.groupby("shard").size()
+        assert len(found) == len(rows) and sizes.max() - sizes.min() <= 1
+        spread = found[found.link != "hot"].groupby("link").shard.nunique()
+        assert len(spread) == pairs + tens and (spread == 1).all()
+
+
 def test_patterns_match_a_plain_search(spark):
     """All names, numbers and keys here are invented."""
     plain = {
