@@ -75,15 +75,16 @@ def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return tokens, np.frombuffer(docs, np.int64)
 
 
-def shared_tokens(docs: DataFrame, ranges: int) -> DataFrame:
-    """For each document, its tokens that other documents hold too: ``doc_id``, ``tokens``.
+def token_runs(docs: DataFrame, ranges: int) -> DataFrame:
+    """Tokens and their documents in packed runs, by ``range``.
 
-    Each value starts with how common the token is, on a log scale, so that rare
-    tokens come first in order.  Tokens travel in packed runs, by range of hash.
+    From 0 on, a range holds tokens by hash.  Tokens that are common in a chunk need
+    no comparison and are only put together again by document: they go to as many
+    negative ranges, by a hash of the document.
     """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for at, (ids, sets) in enumerate(chunks(batches)):
+        for ids, sets in chunks(batches):
             known = sorted((i, n) for n, i in enumerate(ids) if i is not None and len(sets[n]))
             once = {(len(sets[n]), sets[n].tobytes()): i for i, n in reversed(known)}
             if not once:
@@ -94,17 +95,28 @@ def shared_tokens(docs: DataFrame, ranges: int) -> DataFrame:
             found, index, counts = np.unique(tokens, return_inverse=True, return_counts=True)
             common = counts[index] >= COMMON_DOCS
             marks = found[counts >= COMMON_DOCS]
-            rows = [(-1 - at % 64, *_packed(tokens[common], owners[common]))]
-            tokens = np.concatenate([tokens[~common], marks])
-            owners = np.concatenate([owners[~common], np.full(len(marks), _MARK)])
-            place = (tokens >> np.uint64(_BITS - 24)).astype(np.int64) * ranges >> 24
+            part = (mix(owners[common].view(np.uint64)) % np.uint64(ranges)).astype(np.int64)
+            rest = np.concatenate([tokens[~common], marks])
+            place = np.concatenate([-1 - part, (rest >> np.uint64(_BITS - 24)).astype(np.int64) * ranges >> 24])
+            tokens = np.concatenate([tokens[common], rest])
+            owners = np.concatenate([owners[common], owners[~common], np.full(len(marks), _MARK)])
             order = np.argsort(place, kind="stable")
-            cuts = np.searchsorted(place[order], np.arange(ranges + 1))
+            keys, cuts = np.unique(place[order], return_index=True)
             tokens, owners = tokens[order], owners[order]
-            rows += [(r, *_packed(tokens[a:b], owners[a:b])) for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
+            rows = [(r, *_packed(tokens[a:b], owners[a:b])) for r, a, b in zip(keys.tolist(), cuts, [*cuts[1:], len(order)], strict=True)]
             kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names=["range", "high", "low", "docs"])
 
+    return docs.select("doc_id", "text").mapInArrow(spread, "range int, high binary, low binary, docs binary")
+
+
+def shared_tokens(docs: DataFrame, ranges: int) -> DataFrame:
+    """For each document, its tokens that other documents hold too: ``doc_id``, ``tokens``.
+
+    Each value starts with how common the token is, on a log scale, so that rare
+    tokens come first in order.  Tokens travel in packed runs, by range of hash.
+    """
+
     def gather(key: tuple, table: pa.Table) -> pa.Table:
         tokens, owners = _unpacked(table)
         weight = np.full(len(tokens), 127)
@@ -124,8 +136,7 @@ def shared_tokens(docs: DataFrame, ranges: int) -> DataFrame:
         lists = pa.ListArray.from_arrays(np.append(starts, len(owners)).astype(np.int32), pa.array(values))
         return pa.table({"doc_id": owners[starts], "tokens": lists})
 
-    runs = docs.select("doc_id", "text").mapInArrow(spread, "range int, high binary, low binary, docs binary")
-    parts = runs.groupBy("range").applyInArrow(gather, "doc_id bigint, tokens array<bigint>")
+    parts = token_runs(docs, ranges).groupBy("range").applyInArrow(gather, "doc_id bigint, tokens array<bigint>")
     return parts.groupBy("doc_id").agg(F.array_sort(F.flatten(F.collect_list("tokens"))).alias("tokens"))
 
 

@@ -132,6 +132,19 @@ def test_near_duplicates_equal_all_pairs(docs, texts, empty):
     assert jaccard.near_duplicates(empty).count() == 0
 
 
+def test_common_tokens_are_spread_by_document(spark):
+    """A passage that all documents share."""
+    passage = " ".join(f"w{i}" for i in range(50))
+    docs = spark.createDataFrame([(i, f"{passage} own{i}") for i in range(400)], "doc_id long, text string").coalesce(1)
+    for ranges in (1, 16):
+        runs = [(r.range, set(np.frombuffer(r.docs, np.int64).tolist())) for r in jaccard.token_runs(docs, ranges).collect() if r.range < 0]
+        assert len({key for key, _ in runs}) == ranges
+        assert sum(len(owners) for _, owners in runs) == 400
+        assert max(len(owners) for _, owners in runs) <= 3 * 400 // ranges
+    found = {r.doc_id: r.tokens for r in jaccard.shared_tokens(docs, 16).collect()}
+    assert len(found) == 400 and all(len(t) == 46 for t in found.values())
+
+
 def one_word_apart(a, b):
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b, strict=True)) <= 1
@@ -239,3 +252,13 @@ def test_secrets_are_learned_and_redacted(spark):
     clean = {r.doc_id: r.text for r in pii.redact(pii.find_personal_data(docs, pii.fit_secrets(docs))).collect()}
     assert clean[0] == "see password=<secret> and LOUDLETTERSHERE or <email> now"
     assert clean[99] is None
+
+
+def test_rare_secrets_are_learned_from_all_documents(spark):
+    """The passwords are digests made up for this test; one document in a thousand has one."""
+    rare = F.xxhash64("id") > int(0.998 * 2**63)
+    text = F.when(rare, F.concat(F.lit("see password="), F.sha1(F.col("id").cast("string").cast("binary")))).otherwise("see PlainLongWords here")
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), text.alias("text"), rare.alias("rare"))
+    found = pii.find_personal_data(docs, pii.fit_secrets(docs)).filter("size(secret) > 0 OR rare")
+    sizes = [(r.rare, len(r.secret)) for r in found.collect()]
+    assert len(sizes) > 10 and set(sizes) == {(True, 1)}
