@@ -42,9 +42,6 @@ KEY_FORMAT = r"^AKIA[0-9A-Z]{16}$"
 #: Share of selected proposals that must be known secrets, on the training texts.
 PRECISION = 0.98
 
-#: Most documents that the trees are fitted on.
-SAMPLE_DOCS = 20_000
-
 _SPANS = "array<struct<start:int,stop:int,match:string,before:string>>"
 
 
@@ -116,11 +113,13 @@ def features(span: Column) -> list[Column]:
     return [F.least(n / 4, F.lit(12)).cast("int"), *share, turns, F.least(letters / 2, F.lit(12)).cast("int"), assigned]
 
 
-def fit_secrets(docs: DataFrame, rows: int = SAMPLE_DOCS) -> BoostedTrees:
-    """Fit the trees on proposals in at most ``rows`` documents."""
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
-    spans = texts.select(F.explode(find_spans(F.coalesce("text", F.lit("")), PROPOSALS, "[0-9A-Z]")).alias("span"))
+def fit_secrets(docs: DataFrame) -> BoostedTrees:
+    """Fit the trees on the proposals in all documents, so that rare secrets count too.
+
+    Only counts by feature values leave the executors; the ranges of the features
+    bound their number.
+    """
+    spans = docs.select(F.explode(find_spans(F.coalesce("text", F.lit("")), PROPOSALS, "[0-9A-Z]")).alias("span"))
     span = F.col("span")
     known = span["before"].rlike(TELLTALE) | span["match"].rlike(KEY_FORMAT)
     cells = spans.groupBy(F.array(*features(span)).alias("x")).agg(F.count_if(known), F.count_if(~known)).collect()
