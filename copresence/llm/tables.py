@@ -12,7 +12,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copresence.llm import exact_dedup, jaccard, line_dedup, packing, pii, quality, sharding, tokens, top_k, toxicity
+from copresence.llm import (
+    divergence,
+    exact_dedup,
+    jaccard,
+    line_dedup,
+    packing,
+    pii,
+    quality,
+    resampling,
+    sharding,
+    token_counts,
+    tokens,
+    top_k,
+    toxicity,
+)
 
 #: Least toxicity score of a document that counts as toxic.
 TOXIC_SCORE = 0.7
@@ -20,6 +34,9 @@ TOXIC_SCORE = 0.7
 #: Least quality score of a document that is kept.
 KEEP_SCORE = 0.3
 
+#: Most tokens of a document that fits a short context.
+CONTEXT_TOKENS = 1024
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -142,3 +159,22 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(pii.span_list(base), 256).alias("base_sha256"),
         pii.span_list([*base, "secret"]).alias("spans"),
     )
+
+
+def token_counts_by_document(spark: SparkSession, folder: str) -> DataFrame:
+    """The size of every document in bytes and tokens, and whether it exceeds a short context."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, folder, "documents").select("doc_id", "text", F.octet_length(text).cast("bigint").alias("n_bytes"))
+    counted = token_counts.count_tokens(docs, vocabulary("byte_bpe_50k.json"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the tenth of the documents that is most like the benchmark's texts."""
+    drawn = resampling.draw_like_target(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the sources of each language by their choice of words."""
+    return divergence.audit_sources(_table(spark, folder, "documents"))
