@@ -19,6 +19,8 @@ shuffle of the visits at all.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +53,25 @@ def merged_starts(windows: DataFrame) -> DataFrame:
     return windows.groupBy(STATION, "lo").agg(F.max("hi").alias("hi"))
 
 
+def merged_windows(windows: DataFrame, keys: Sequence[str] = (STATION,)) -> DataFrame:
+    """The union of each group's windows as disjoint intervals: ``keys``, ``lo``, ``hi``, ``previous_hi``.
+
+    Windows that overlap or share an endpoint become one.  A window opens a new
+    interval when it starts after every earlier window's end; the running number
+    of such openings names the interval.  ``previous_hi`` is the end of the
+    interval before, null for the first.
+    """
+    keys = list(keys)
+    longest = windows.groupBy(*keys, "lo").agg(F.max("hi").alias("hi"))
+    ends = materialise(prefix_scan(longest, keys, "lo", [Agg("reached", "max", "hi", inclusive=False)]))
+    opens = F.when(F.col("reached").isNull() | (F.col("lo") > F.col("reached")), 1).otherwise(0)
+    named = prefix_scan(ends.withColumn("opens", opens), keys, "lo", [Agg("interval", "sum", "opens")])
+    merged = named.groupBy(*keys, "interval").agg(
+        F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.min(F.when(F.col("opens") == 1, F.col("reached"))).alias("previous_hi")
+    )
+    return merged.drop("interval")
+
+
 def overlapping(visits: DataFrame, windows: DataFrame) -> DataFrame:
     """Visits (any columns, with ``station_id``, ``entry_ts``, ``exit_ts``) overlapping a window.
 

@@ -16,9 +16,12 @@ repeated rows where a caller wants them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from copresence.operators.joins import null_safe
 from copresence.operators.scan import Agg, prefix_scan
 from copresence.schema import ENTER, EXIT, PERSON, STATION
 
@@ -84,12 +87,12 @@ def unpaired_timelines(rows: DataFrame) -> DataFrame:
     )
 
 
-def _kind_runs(events: DataFrame) -> DataFrame:
+def _kind_runs(events: DataFrame, keys: list[str]) -> DataFrame:
     ev = events.filter(F.col("ts").isNotNull() & F.col("kind").isin(ENTER, EXIT))
-    return ev.groupBy(STATION, "kind", "ts").agg(F.count(F.lit(1)).alias("m"))
+    return ev.groupBy(*keys, "kind", "ts").agg(F.count(F.lit(1)).alias("m"))
 
 
-def counted_windows(events: DataFrame, mode: str = STRICT) -> DataFrame:
+def counted_windows(events: DataFrame, mode: str = STRICT, keys: Sequence[str] = (STATION,)) -> DataFrame:
     """Exposure windows per station as ``(station_id, lo, hi, n)``.
 
     ``events`` are the watchlisted log rows.  Enters and exits (kind 1 and 2,
@@ -97,7 +100,8 @@ def counted_windows(events: DataFrame, mode: str = STRICT) -> DataFrame:
     the i-th exit for i up to the smaller count, so surplus enters or exits go
     unused.  In tolerant mode, when a station has ``k`` more exits than enters,
     its ``k`` smallest exits are removed before pairing.  ``lo`` and ``hi`` are
-    the smaller and larger time of a pair.
+    the smaller and larger time of a pair.  With ``keys`` of station and person,
+    each person's enters and exits pair on their own instead of pooled.
 
     Pairing works on position ranges: each run of equal times covers a range
     of positions in its list; the positions where an enter run or an exit run
@@ -105,41 +109,42 @@ def counted_windows(events: DataFrame, mode: str = STRICT) -> DataFrame:
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
-    runs = _kind_runs(events)
-    ranked = prefix_scan(runs, [STATION, "kind"], "ts", [Agg("before", "sum", "m", inclusive=False)])
+    keys = list(keys)
+    runs = _kind_runs(events, keys)
+    ranked = prefix_scan(runs, [*keys, "kind"], "ts", [Agg("before", "sum", "m", inclusive=False)])
 
-    totals = runs.groupBy(STATION).agg(
+    totals = runs.groupBy(*keys).agg(
         F.sum(F.when(F.col("kind") == ENTER, F.col("m")).otherwise(0)).alias("n_e"),
         F.sum(F.when(F.col("kind") == EXIT, F.col("m")).otherwise(0)).alias("n_x"),
     )
     shift = F.greatest(F.col("n_x") - F.col("n_e"), F.lit(0)) if mode == TOLERANT else F.lit(0)
     totals = totals.select(
-        F.col(STATION).alias("_t_station"),
+        *[F.col(k).alias(f"_t_{k}") for k in keys],
         shift.alias("_shift"),
         F.least(F.col("n_e"), F.col("n_x") - shift).alias("_pairs"),
     ).filter(F.col("_pairs") > 0)
 
-    r = ranked.join(totals, ranked[STATION].eqNullSafe(totals["_t_station"]), "inner")
+    r = ranked.join(totals, null_safe(ranked, totals, keys, "_t_"), "inner")
     is_exit = F.col("kind") == EXIT
     offset = F.when(is_exit, F.col("_shift")).otherwise(0)
     start = F.col("before") + 1 - offset
     end = F.least(F.col("before") + F.col("m") - offset, F.col("_pairs"))
     r = r.select(
-        STATION, "kind", "ts", F.greatest(start, F.lit(1)).alias("start"), end.alias("end"), "_pairs"
+        *keys, "kind", "ts", F.greatest(start, F.lit(1)).alias("start"), end.alias("end"), "_pairs"
     ).filter((F.col("end") >= F.col("start")))
 
     run = F.struct(F.col("ts").alias("t"), F.col("end").alias("end"))
-    cuts = r.groupBy(STATION, "start").agg(
+    cuts = r.groupBy(*keys, "start").agg(
         F.max(F.when(~is_exit, run)).alias("e_run"),
         F.max(F.when(is_exit, run)).alias("x_run"),
         F.max("_pairs").alias("_pairs"),
     )
     cuts = prefix_scan(
-        cuts, [STATION], "start", [Agg("e_cur", "last", "e_run"), Agg("x_cur", "last", "x_run")]
+        cuts, keys, "start", [Agg("e_cur", "last", "e_run"), Agg("x_cur", "last", "x_run")]
     )
     piece_end = F.least(F.col("e_cur.end"), F.col("x_cur.end"), F.col("_pairs"))
     return cuts.select(
-        STATION,
+        *keys,
         F.least(F.col("e_cur.t"), F.col("x_cur.t")).alias("lo"),
         F.greatest(F.col("e_cur.t"), F.col("x_cur.t")).alias("hi"),
         (piece_end - F.col("start") + 1).cast("bigint").alias("n"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from copresence.operators.overlap import merged_windows
 from copresence.operators.scan import Agg, prefix_scan
 from copresence.operators.sequences import timelines
 from copresence.operators.joins import flag_members, materialise, semi_join
@@ -94,10 +95,12 @@ def station_contact_count_approx(trace: Trace, log_buckets: int = 14) -> DataFra
 
     Sketches merge across partitions, so a busy station never gathers its
     people in one place.  With 2**14 buckets the relative standard deviation
-    is below 1%, and small stations are counted exactly.
+    is below 1%, and small stations are counted exactly.  Sketches ignore empty
+    text, which is a person like any other, so each id gets a letter before it.
     """
+    people = F.concat(F.lit("p"), PERSON)
     return trace.station_events.groupBy(STATION).agg(
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(PERSON, F.lit(log_buckets))), F.lit(0)).cast("double").alias("approx_people")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(people, F.lit(log_buckets))), F.lit(0)).cast("double").alias("approx_people")
     )
 
 
@@ -221,14 +224,5 @@ def exposure_overlap_seconds(trace: Trace) -> DataFrame:
 
 
 def merged_exposure_windows(trace: Trace) -> DataFrame:
-    """Per exposed station, the union of its exposure windows as disjoint intervals.
-
-    Windows that overlap or share an endpoint become one.  A window opens a new
-    interval when it starts after every earlier window's end; the running number
-    of such openings names the interval.
-    """
-    windows = trace.counted_windows().groupBy(STATION, "lo").agg(F.max("hi").alias("hi"))
-    ends = materialise(prefix_scan(windows, [STATION], "lo", [Agg("reached", "max", "hi", inclusive=False)]))
-    opens = F.when(F.col("reached").isNull() | (F.col("lo") > F.col("reached")), 1).otherwise(0)
-    named = prefix_scan(ends.withColumn("opens", opens), [STATION], "lo", [Agg("interval", "sum", "opens")])
-    return named.groupBy(STATION, "interval").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).drop("interval")
+    """Per exposed station, the union of its exposure windows as disjoint intervals."""
+    return merged_windows(trace.counted_windows()).drop("previous_hi")

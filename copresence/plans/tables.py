@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from copresence.operators import membership
 from copresence.operators.pairing import STRICT, TOLERANT, counted_visits
 from copresence.operators.scan import expand_counts
-from copresence.plans import cleaning, jobs, numeric, reports
+from copresence.plans import cleaning, jobs, movement, numeric, reports, spread
 from copresence.plans.tracing import Trace
 from copresence.schema import PERSON, STATION
 from copresence.session import work_folder
@@ -189,6 +189,27 @@ def mode_difference(spark: SparkSession, folder: str) -> DataFrame:
     return reports.mode_difference(trace(spark, folder))
 
 
+# -- spread and movement --------------------------------------------------------
+def onward_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    return spread.onward_exposure(trace(spark, folder))
+
+
+def contact_sites_per_watchlisted_phone(spark: SparkSession, folder: str) -> DataFrame:
+    return spread.contact_sites_per_watchlisted_phone(trace(spark, folder))
+
+
+def daily_exposure_report(spark: SparkSession, folder: str) -> DataFrame:
+    return spread.daily_exposure_report(trace(spark, folder))
+
+
+def phones_in_two_places(spark: SparkSession, folder: str) -> DataFrame:
+    return movement.phones_in_two_places(presence_log(spark, folder))
+
+
+def travel_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return movement.travel_time_quantiles(presence_log(spark, folder))
+
+
 # -- raw lines and numeric identifiers ---------------------------------------
 def parse_presence_lines_table(spark: SparkSession, folder: str) -> DataFrame:
     """The landed raw lines parsed into typed rows, with their line numbers."""
