@@ -4,12 +4,14 @@ Tokens are hashed shingles of five words.  Two documents link when their sets
 overlap by three quarters of their union.
 
 1. Equal sets are one document from the start.
-2. Only tokens that several documents hold can link anything.  They are found
-   by range of hash, and a document stays a candidate only while three quarters
-   of its tokens are shared.
+2. Tokens are put in one fixed order for all documents, common ones last.  Of two
+   sets that link, each has a common token among its first quarter in that order,
+   whatever the order is.  So only these first tokens are compared over the whole
+   table, and only documents that share one of them stay candidates.  How common a
+   token is comes from counts over all documents in a fixed number of buckets.
 3. Candidates are put into groups: documents with the same smallest hash are
    compared with one of them, and those that truly link form a group.
-4. The matrix holds the union of every group's tokens.  By the rarest tokens of a
+4. The matrix holds the union of every group's tokens.  By the first tokens of a
    document, at least one of which any partner must hold, it names the groups
    worth a look; counting all of the document's tokens in a group's union bounds
    the overlap with every member; only groups whose bound reaches three quarters
@@ -29,6 +31,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,12 +39,11 @@ from copresence.llm.components import components
 from copresence.llm.shingles import chunks, mix
 from copresence.operators.joins import materialise
 
-#: Tokens that one task holds when it looks for shared ones, about.
-RANGE_TOKENS = 3_000_000
-
-#: A token in so many documents of one chunk is common at once, so that no task
-#: has to gather all documents that hold it.
-COMMON_DOCS = 24
+#: Buckets in which tokens are counted, the parts that the counts travel in, and how
+#: many partial counts one task adds up.
+COUNT_BUCKETS = 1 << 20
+COUNT_SLICES = 16
+ADDED_COUNTS = 64
 
 #: Members of a group whose tokens form one column of the matrix.
 COLUMN_DOCS = 64
@@ -49,95 +51,117 @@ COLUMN_DOCS = 64
 #: Hashes by which documents are put into groups.
 GROUPINGS = 8
 
+#: Documents that link share one of so many tokens among their first ones.
+HEAD_SHARE = 8
+
 _BITS = 48
-_MARK = -(2**63)
+_LEVELS = 127
 
 
 def set_digests(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the size ``n_shingles`` of its token set, and a digest of the set."""
-    names = ["doc_id", "n_shingles", "d0", "d1"]
+    """``doc_id``, the size ``n_shingles`` of its token set, and a digest of the set.
+
+    Each task adds rows that count its tokens by bucket: ``slice`` and ``task`` name
+    them, ``counts`` holds unsigned 32-bit numbers.
+    """
+    names = ["doc_id", "n_shingles", "d0", "d1", "slice", "task", "counts"]
+    types = [*[pa.int64()] * 4, pa.int32(), pa.int32(), pa.binary()]
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNT_BUCKETS, np.uint32)
         for ids, sets in chunks(batches):
             sums = np.array([(len(s), s.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(s), initial=np.uint64(0))) for s in sets], np.uint64)
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *(pa.array(c.view(np.int64)) for c in np.ascontiguousarray(sums.T))], names=names)
+            counts += np.bincount(_buckets(np.concatenate(sets)), minlength=COUNT_BUCKETS).astype(np.uint32)
+            known = [pa.array(ids, pa.int64()), *(pa.array(c.view(np.int64)) for c in np.ascontiguousarray(sums.T))]
+            yield pa.RecordBatch.from_arrays([*known, *(pa.nulls(len(ids), t) for t in types[4:])], names=names)
+        task = TaskContext.get().partitionId()
+        told = [range(COUNT_SLICES), [task] * COUNT_SLICES, [c.tobytes() for c in np.split(counts, COUNT_SLICES)]]
+        columns = [*(pa.nulls(COUNT_SLICES, t) for t in types[:4]), *(pa.array(c, t) for c, t in zip(told, types[4:], strict=True))]
+        yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return docs.select("doc_id", "text").mapInArrow(digest, ", ".join(f"{n} bigint" for n in names))
+    schema = "doc_id bigint, n_shingles bigint, d0 bigint, d1 bigint, slice int, task int, counts binary"
+    return docs.select("doc_id", "text").mapInArrow(digest, schema)
 
 
-def _packed(tokens: np.ndarray, docs: np.ndarray) -> tuple[bytes, bytes, bytes]:
-    return (tokens >> np.uint64(32)).astype(np.uint16).tobytes(), tokens.astype(np.uint32).tobytes(), docs.tobytes()
+def _buckets(tokens: np.ndarray) -> np.ndarray:
+    return (tokens >> np.uint64(64 - _BITS)).astype(np.int64) % COUNT_BUCKETS
 
 
-def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    high, low, docs = (b"".join(table.column(c).to_pylist()) for c in ("high", "low", "docs"))
-    tokens = (np.frombuffer(high, np.uint16).astype(np.int64) << 32) | np.frombuffer(low, np.uint32).astype(np.int64)
-    return tokens, np.frombuffer(docs, np.int64)
+def token_levels(counts: DataFrame) -> np.ndarray:
+    """How common the tokens of each bucket are, 0 to 126: eighths of doublings above the mean.
 
+    ``counts`` has ``slice``, ``task`` and ``counts``.  Some partial counts are added
+    at a time, until one is left of each slice.
+    """
+
+    def add(key: tuple, table: pa.Table) -> pa.Table:
+        total = np.zeros(COUNT_BUCKETS // COUNT_SLICES, np.uint64)
+        for part in table.column("counts"):
+            total += np.frombuffer(part.as_py(), np.uint32 if len(part.as_py()) == 4 * len(total) else np.uint64)
+        return pa.table([pa.array([key[0].as_py()], pa.int32()), pa.array([key[1].as_py()], pa.int32()), pa.array([total.tobytes()])], ["slice", "task", "counts"])
+
+    tasks = counts.agg(F.max("task")).first()[0] or 0
+    while True:
+        merged = counts.groupBy("slice", F.floor(F.col("task") / ADDED_COUNTS).cast("int").alias("sum"))
+        counts = materialise(merged.applyInArrow(add, "slice int, task int, counts binary"))
+        tasks //= ADDED_COUNTS
+        if not tasks:
+            break
+    slices = {r["slice"]: np.frombuffer(r["counts"], np.uint64) for r in counts.collect()}
+    if not slices:
+        return np.zeros(COUNT_BUCKETS, np.uint8)
+    totals = np.concatenate([slices[i] for i in range(COUNT_SLICES)]).astype(float)
+    return np.clip(8 * np.log2(np.maximum(totals, 1) / max(totals.mean(), 1e-9)), 0, _LEVELS - 1).astype(np.uint8)
+
+
+def head_tokens(size: int) -> int:
+    """How many of a set's first tokens are compared over the whole table.
+
+    Two sets that have ``k`` tokens in common have ``m`` of them among the first
+    ``size - k + m`` of each, in any order that both follow.  A link needs three
+    quarters of the larger set, and ``m`` grows with the smaller one.
+    """
+    return size - -(-3 * size // 4) + 1 + size // HEAD_SHARE
 
-def token_runs(docs: DataFrame, ranges: int) -> DataFrame:
-    """Tokens and their documents in packed runs, by ``range``.
 
-    From 0 on, a range holds tokens by hash.  Tokens that are common in a chunk need
-    no comparison and are only put together again by document: they go to as many
-    negative ranges, by a hash of the document.
+def ordered_tokens(docs: DataFrame, levels: np.ndarray, first_only: bool) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and the ``tokens`` in the common order, or only the first ones.
+
+    Each value starts with how common the token is, so that ascending order puts
+    rare tokens first.  Rows without an id or words are left out.
     """
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in chunks(batches):
-            known = sorted((i, n) for n, i in enumerate(ids) if i is not None and len(sets[n]))
-            once = {(len(sets[n]), sets[n].tobytes()): i for i, n in reversed(known)}
-            if not once:
-                continue
-            sizes = np.array([n for n, _ in once])
-            tokens = np.frombuffer(b"".join(s for _, s in once), np.uint64) >> np.uint64(64 - _BITS)
-            owners = np.repeat(np.array(list(once.values()), np.int64), sizes)
-            found, index, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-            common = counts[index] >= COMMON_DOCS
-            marks = found[counts >= COMMON_DOCS]
-            part = (mix(owners[common].view(np.uint64)) % np.uint64(ranges)).astype(np.int64)
-            rest = np.concatenate([tokens[~common], marks])
-            place = np.concatenate([-1 - part, (rest >> np.uint64(_BITS - 24)).astype(np.int64) * ranges >> 24])
-            tokens = np.concatenate([tokens[common], rest])
-            owners = np.concatenate([owners[common], owners[~common], np.full(len(marks), _MARK)])
-            order = np.argsort(place, kind="stable")
-            keys, cuts = np.unique(place[order], return_index=True)
-            tokens, owners = tokens[order], owners[order]
-            rows = [(r, *_packed(tokens[a:b], owners[a:b])) for r, a, b in zip(keys.tolist(), cuts, [*cuts[1:], len(order)], strict=True)]
-            kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names=["range", "high", "low", "docs"])
-
-    return docs.select("doc_id", "text").mapInArrow(spread, "range int, high binary, low binary, docs binary")
-
-
-def shared_tokens(docs: DataFrame, ranges: int) -> DataFrame:
-    """For each document, its tokens that other documents hold too: ``doc_id``, ``tokens``.
-
-    Each value starts with how common the token is, on a log scale, so that rare
-    tokens come first in order.  Tokens travel in packed runs, by range of hash.
+            kept, sizes, lists = [], [], []
+            for doc, tokens in zip(ids, sets, strict=True):
+                if doc is None or not len(tokens):
+                    continue
+                values = np.sort((tokens >> np.uint64(64 - _BITS)).astype(np.int64) | (levels[_buckets(tokens)].astype(np.int64) << _BITS))
+                kept.append(doc)
+                sizes.append(len(tokens))
+                lists.append(values[: head_tokens(len(values))] if first_only else values)
+            ends = np.cumsum([0, *map(len, lists)]).astype(np.int32)
+            values = pa.array(np.concatenate(lists) if lists else np.zeros(0, np.int64))
+            columns = [pa.array(kept, pa.int64()), pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(ends, values)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "tokens"])
+
+    return docs.select("doc_id", "text").mapInArrow(order, "doc_id bigint, n_shingles bigint, tokens array<bigint>")
+
+
+def candidate_sets(docs: DataFrame, firsts: DataFrame, levels: np.ndarray) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ordered ``tokens`` of documents that share enough of their first tokens.
+
+    ``firsts`` has the ``doc_id`` of one document for each distinct set.  The smallest
+    partner of a document has three quarters of its size, which sets how much is enough.
     """
-
-    def gather(key: tuple, table: pa.Table) -> pa.Table:
-        tokens, owners = _unpacked(table)
-        weight = np.full(len(tokens), 127)
-        if key[0].as_py() >= 0:
-            order = np.argsort(tokens, kind="stable")
-            tokens, owners = tokens[order], owners[order]
-            starts = np.flatnonzero(np.diff(tokens, prepend=-1))
-            sizes = np.diff(np.append(starts, len(tokens)))
-            marked = np.logical_or.reduceat(owners == _MARK, starts)
-            level = np.where(marked, 127, np.minimum(8 * np.log2(sizes), 126).astype(np.int64))
-            weight = np.repeat(np.where((sizes > 1) | marked, level, 0), sizes)
-            kept = (weight > 0) & (owners != _MARK)
-            tokens, owners, weight = tokens[kept], owners[kept], weight[kept]
-        order = np.argsort(owners, kind="stable")
-        values, owners = (tokens | (weight << _BITS))[order], owners[order]
-        starts = np.flatnonzero(np.diff(owners, prepend=_MARK))
-        lists = pa.ListArray.from_arrays(np.append(starts, len(owners)).astype(np.int32), pa.array(values))
-        return pa.table({"doc_id": owners[starts], "tokens": lists})
-
-    parts = token_runs(docs, ranges).groupBy("range").applyInArrow(gather, "doc_id bigint, tokens array<bigint>")
-    return parts.groupBy("doc_id").agg(F.array_sort(F.flatten(F.collect_list("tokens"))).alias("tokens"))
+    heads = materialise(ordered_tokens(docs, levels, True).join(firsts.select("doc_id"), "doc_id", "left_semi"))
+    tokens = heads.select("doc_id", "n_shingles", F.explode("tokens").alias("token"))
+    shared = materialise(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("token"))
+    held = tokens.join(shared, "token").groupBy("doc_id", "n_shingles").agg(F.count(F.lit(1)).alias("held"))
+    enough = 1 + F.floor(F.ceil(0.75 * F.col("n_shingles")) / HEAD_SHARE)
+    chosen = materialise(held.filter(F.col("held") >= enough).select("doc_id"))
+    return ordered_tokens(docs.join(chosen, "doc_id", "left_semi"), levels, False)
 
 
 def _alike(a: str, b: str) -> Column:
@@ -211,14 +235,13 @@ def _matrix_links(sets: DataFrame, groups: DataFrame) -> DataFrame:
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links."""
-    digests = materialise(set_digests(docs))
-    total = digests.agg(F.sum("n_shingles")).first()[0] or 0
+    told = materialise(set_digests(docs))
+    digests = told.filter("slice IS NULL").select("doc_id", "n_shingles", "d0", "d1")
+    levels = token_levels(told.filter("slice IS NOT NULL").select("slice", "task", "counts"))
     same = ["n_shingles", "d0", "d1"]
     equal = digests.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("first"))
     equal = materialise(equal)
-    shared = shared_tokens(docs, max(1, -(-total // RANGE_TOKENS)))
-    sets = shared.join(equal.select(F.col("first").alias("doc_id"), "n_shingles"), "doc_id")
-    sets = materialise(sets.filter(F.size("tokens") >= _needed()))
+    sets = materialise(candidate_sets(docs, equal.select(F.col("first").alias("doc_id")), levels))
     links = materialise(_group_links(sets))
     groups = components(links)
     links = links.union(_matrix_links(sets, groups))
