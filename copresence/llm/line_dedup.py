@@ -13,8 +13,12 @@ Lines with no other line that shares half their words in place cannot have such
 a partner and are set aside first, which leaves few lines to expand.
 
 Words are separated by single blanks.  Empty lines always stay, since they part
-paragraphs, as do null texts.  Earliest means smallest ``doc_id``, then the line's place
-in the document.
+paragraphs, as do null texts and rows without an id.  Earliest means smallest
+``doc_id``, then the line's place in the document.  Rows that share an id but not a text
+are separate documents; rows that share both lose the same lines.
+
+Hashes and places of lines travel, not their texts: the few lines and documents that are
+needed again are named by small tables, which are broadcast within a checked size.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from copresence.operators.joins import materialise
+from copresence.operators.joins import bounded_side, materialise
 
 #: Shorter lines are too likely to be one word apart by chance; only their exact
 #: copies go.
@@ -34,11 +38,17 @@ def _hash(*parts: Column, seed: int) -> Column:
     return F.shiftright(F.xxhash64(*parts, F.lit(seed)), 22)
 
 
+def _version() -> Column:
+    """Tells apart the texts of rows with the same id."""
+    return F.xxhash64("text")
+
+
 def split_lines(docs: DataFrame) -> DataFrame:
     """The lines that are not empty: ``place`` (document and line), ``line``, ``words``."""
-    lines = docs.filter("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    known = docs.filter("doc_id IS NOT NULL").select("doc_id", _version().alias("version"), F.split("text", "\n").alias("lines"))
+    lines = known.select("doc_id", "version", F.posexplode("lines").alias("line_no", "line"))
     words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    return lines.select(F.struct("doc_id", "line_no").alias("place"), "line", words.alias("words")).filter("line <> ''")
+    return lines.select(F.struct("doc_id", "version", "line_no").alias("place"), "line", words.alias("words")).filter("line <> ''")
 
 
 def _halves() -> Column:
@@ -78,10 +88,12 @@ def near_partners(likely: DataFrame) -> DataFrame:
     )
     wholes = hashed.groupBy("first", F.col("words").alias("left")).agg(*[F.sum(f"own{i}").alias(f"key{i}") for i in (0, 1)])
     keys.append("left")
-    earliest = F.min("first").alias("partner")
-    replaced = variants.join(variants.groupBy(*keys, "at").agg(earliest), [*keys, "at"])
-    shorter = variants.join(wholes.groupBy(*keys).agg(earliest), keys)
-    longer = wholes.join(variants.groupBy(*keys).agg(earliest), keys)
+    equal = variants.groupBy(*keys, "at").agg(F.min("first").alias("partner"), F.count(F.lit(1)).alias("n"))
+    replaced = variants.join(bounded_side(equal.filter("n > 1").drop("n")).join_side(), [*keys, "at"])
+    # A line without one word is another line: either may be the earlier one.
+    whole = wholes.groupBy(*keys).agg(F.min("first").alias("partner"))
+    shorter = materialise(variants.join(bounded_side(whole).join_side(), keys).select("first", "partner"))
+    longer = shorter.groupBy(F.col("partner").alias("first")).agg(F.min("first").alias("partner"))
     pairs = [d.filter("partner < first").select("first", "partner") for d in (replaced, shorter, longer)]
     pairs = pairs[0].union(pairs[1]).union(pairs[2]).distinct()
     texts = likely.select("first", F.split("line", " ").alias("a"))
@@ -107,7 +119,7 @@ def within_one_word(a: Column, b: Column) -> Column:
 
 
 def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Places ``doc_id``, ``line_no`` of lines that repeat or nearly repeat an earlier one."""
+    """Places ``doc_id``, ``version``, ``line_no`` of lines that repeat or nearly repeat an earlier one."""
     lines = split_lines(docs)
     digest = [F.xxhash64("line").alias("h0"), F.xxhash64("line", F.lit(1)).alias("h1")]
     halves = F.when(F.col("words") >= least_words, _halves())
@@ -115,8 +127,8 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     firsts = materialise(places.groupBy("h0", "h1", "halves").agg(F.min("place").alias("first")))
     halves = firsts.select("first", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("half")
-    chosen = halves.join(shared, "half").select(F.col("first").alias("place")).distinct()
-    likely = lines.join(chosen, "place").dropDuplicates(["place"]).withColumnRenamed("place", "first")
+    chosen = bounded_side(halves.join(shared, "half").select(F.col("first").alias("place")).distinct())
+    likely = lines.join(chosen.join_side(), "place").dropDuplicates(["place"]).withColumnRenamed("place", "first")
     near = near_partners(materialise(likely))
     gone = firsts.join(near, "first").select("h0", "h1", F.lit(True).alias("near"))
     copies = places.join(firsts.select("h0", "h1", "first"), ["h0", "h1"]).join(gone, ["h0", "h1"], "left")
@@ -129,12 +141,14 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Data
     Adds ``n_lines`` and ``n_dropped``, the document's lines before and how many
     of them went; other columns are kept.
     """
-    gone = repeated_lines(docs, least_words).groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone"))
+    places = repeated_lines(docs, least_words).groupBy("doc_id", "version")
+    gone = bounded_side(places.agg(F.collect_set("line_no").alias("_gone"))).join_side()
     lines = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone")
     text = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
-    return docs.join(gone, "doc_id", "left").select(
-        *[F.when(F.col("_gone").isNull(), F.col("text")).otherwise(text).alias("text") if c == "text" else F.col(c) for c in docs.columns],
+    same = (docs["doc_id"] == gone["doc_id"]) & (_version() == gone["version"])
+    return docs.join(gone, same, "left").select(
+        *[F.when(F.col("_gone").isNull(), F.col("text")).otherwise(text).alias("text") if c == "text" else docs[c] for c in docs.columns],
         F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
         F.coalesce(F.size("_gone"), F.lit(0)).alias("n_dropped"),
     )
