@@ -53,13 +53,16 @@ def _exact(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Inner products of integer-valued rows, exact at any size."""
     if np.abs(a).max(initial=0) * np.abs(b).max(initial=0) * a.shape[1] < 2**53:
         return (a @ b.T).astype(np.int64)
-    return np.array(a.astype(object) @ b.T.astype(object))
+    whole = np.frompyfunc(int, 1, 1)
+    return np.array(whole(a) @ whole(b).T)
 
 
 def best_in_block(queries: np.ndarray, q_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int):
     """The ``k`` best candidates of one block for every query: (query, id, score)."""
     coarse = [(segment_statistics(queries, s), segment_statistics(rows, s)) for s in RESOLUTIONS]
     bounds = coarse[-1][0] @ coarse[-1][1].T if len(ids) <= k else coarse[0][0] @ coarse[0][1].T
+    # What rounding can take from a bound, which may be negative.
+    slack = 1e-9 * np.outer(np.linalg.norm(queries, axis=1), np.linalg.norm(rows, axis=1))
     for at, query in enumerate(queries):
         likely = np.argpartition(-bounds[at], k)[: k + 1] if len(ids) > k + 1 else np.arange(len(ids))
         likely = likely[ids[likely] != q_ids[at]]
@@ -69,7 +72,7 @@ def best_in_block(queries: np.ndarray, q_ids: np.ndarray, rows: np.ndarray, ids:
         for q, c in coarse:
             if least is not None:
                 bound = c[left] @ q[at]
-                left = left[bound * (1 + 1e-9) + 1e-6 >= float(least)]
+                left = left[bound + slack[at][left] >= float(least)]
         left = left[ids[left] != q_ids[at]]
         scores = _exact(query[None], rows[left])[0]
         order = np.lexsort((ids[left], -scores))[:k]
@@ -91,16 +94,18 @@ def best_products(vectors: DataFrame, is_query: Column, k: int, scale: int) -> D
     """The ``k`` vectors with the highest integer products for every query.
 
     ``vectors`` has ``id`` and ``vector``; ``is_query`` selects the queries, and
-    every other row of the table is a candidate for each.  Blocks of queries
-    meet blocks of candidates, and only each pair's ``k`` best go on.
+    every other row of the table is a candidate for each.  The small blocks of
+    queries are sent to every block of candidates, which stays in one task, and only
+    each pair's ``k`` best go on.  An empty table gives no rows; repeated rows are
+    separate candidates, but none for a query of the same id.
     """
     whole = vectors.select("id", quantised(F.col("vector"), scale).alias("vector"), is_query.alias("asks"))
     stored = materialise(whole.filter(F.col("vector").isNotNull() & F.col("id").isNotNull()))
     counts = stored.agg(F.count(F.lit(1)), F.count_if("asks")).first()
-    asked, q_blocks = _blocks(stored.filter("asks"), QUERY_BLOCK, counts[1])
-    given, _ = _blocks(stored, CANDIDATE_BLOCK, counts[0])
-    spread = given.withColumn("q_block", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))))
-    asked = asked.select(F.col("block").alias("q_block"), "width", F.col("ids").alias("q_ids"), F.col("flat").alias("q_flat"))
+    asked, _ = _blocks(stored.filter("asks"), QUERY_BLOCK, counts[1])
+    given, blocks = _blocks(stored, CANDIDATE_BLOCK, counts[0])
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
+    asked = asked.select("width", F.col("ids").alias("q_ids"), F.col("flat").alias("q_flat"), every)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,7 +115,7 @@ def best_products(vectors: DataFrame, is_query: Column, k: int, scale: int) -> D
                 columns = [pa.array(c, pa.int64()) for c in zip(*found, strict=True)] or [pa.array([], pa.int64())] * 3
                 yield pa.RecordBatch.from_arrays(columns, names=["query_id", "vec_id", "score"])
 
-    pairs = spread.join(asked, ["q_block", "width"]).select("q_ids", "q_flat", "ids", "flat")
+    pairs = given.join(asked, ["block", "width"]).select("q_ids", "q_flat", "ids", "flat")
     best = pairs.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
