@@ -132,17 +132,27 @@ def test_near_duplicates_equal_all_pairs(docs, texts, empty):
     assert jaccard.near_duplicates(empty).count() == 0
 
 
-def test_common_tokens_are_spread_by_document(spark):
-    """A passage that all documents share."""
+def test_a_common_passage_makes_no_candidates(spark):
+    """A passage that all documents share, over many partitions."""
     passage = " ".join(f"w{i}" for i in range(50))
-    docs = spark.createDataFrame([(i, f"{passage} own{i}") for i in range(400)], "doc_id long, text string").coalesce(1)
-    for ranges in (1, 16):
-        runs = [(r.range, set(np.frombuffer(r.docs, np.int64).tolist())) for r in jaccard.token_runs(docs, ranges).collect() if r.range < 0]
-        assert len({key for key, _ in runs}) == ranges
-        assert sum(len(owners) for _, owners in runs) == 400
-        assert max(len(owners) for _, owners in runs) <= 3 * 400 // ranges
-    found = {r.doc_id: r.tokens for r in jaccard.shared_tokens(docs, 16).collect()}
-    assert len(found) == 400 and all(len(t) == 46 for t in found.values())
+    own = [" ".join(f"own{i}x{k}" for k in range(60)) for i in range(400)]
+    texts = [f"{passage} {text}" for text in own] + [f"{own[7]} {passage}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(20)
+    told = jaccard.set_digests(docs).cache()
+    levels = jaccard.token_levels(told.filter("slice IS NOT NULL").select("slice", "task", "counts"))
+    found = jaccard.candidate_sets(docs, docs.select("doc_id"), levels)
+    assert sorted(r.doc_id for r in found.collect()) == [7, 400]
+    groups = {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs).collect()}
+    assert groups == {i: i for i in range(400)} | {400: 7}
+
+
+def test_partial_counts_add_up(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "ADDED_COUNTS", 3)
+    docs = spark.createDataFrame([(i, "one two three four five") for i in range(40)] + [(99, "a b c d e")], "doc_id long, text string")
+    levels = [
+        jaccard.token_levels(jaccard.set_digests(docs.repartition(n)).filter("slice IS NOT NULL").select("slice", "task", "counts")) for n in (1, 11)
+    ]
+    assert (levels[0] == levels[1]).all() and len(set(levels[0][levels[0] > 0])) == 2
 
 
 def one_word_apart(a, b):
@@ -262,3 +272,11 @@ def test_rare_secrets_are_learned_from_all_documents(spark):
     found = pii.find_personal_data(docs, pii.fit_secrets(docs)).filter("size(secret) > 0 OR rare")
     sizes = [(r.rare, len(r.secret)) for r in found.collect()]
     assert len(sizes) > 10 and set(sizes) == {(True, 1)}
+
+
+def test_rows_that_share_an_id_keep_their_own_lines(spark):
+    rows = [(1, "aaa\nbbb"), (1, "ccc\naaa"), (2, "bbb\nddd"), (None, "aaa"), (3, "ddd"), (3, "ddd")]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    kept = [line for r in found.collect() if r.doc_id in (1, 2) for line in r.text.split("\n")]
+    assert sorted(kept) == ["aaa", "bbb", "ccc", "ddd"]
+    assert sorted(r.text for r in found.collect() if r.doc_id not in (1, 2)) == ["", "", "aaa"]

@@ -81,3 +81,29 @@ def test_best_products_equal_brute_force(spark):
         best = sorted(others, key=lambda i, s=scores: (-s[i], i))[:7]
         expected += [(q, rank, i, scores[i]) for rank, i in enumerate(best, 1)]
     assert sorted(map(tuple, found.collect())) == expected
+
+
+def plain_best(rows, k):
+    for q, query in rows:
+        scores = [(-sum(int(a) * int(b) for a, b in zip(query, v, strict=True)), i) for i, v in rows if i != q]
+        yield from ((q, rank, i, -score) for rank, (score, i) in enumerate(sorted(scores)[:k], 1))
+
+
+def test_best_products_may_be_negative_or_huge():
+    rng = np.random.default_rng(4)
+    for trial in range(60):
+        vectors = rng.integers(-50, 50, (40, 10)).astype(float)
+        if trial % 3 == 1:
+            vectors[:, 0] = 900 * np.where(np.arange(40) == 0, -1, 1)
+        if trial % 3 == 2:
+            vectors *= 30_000_001
+        rows, ids = vectors, np.arange(40)
+        found = list(top_k.best_in_block(rows[:4], ids[:4], rows, ids, 20))
+        plain = list(plain_best(list(enumerate(vectors.tolist())), 20))
+        want = [(q, i, score) for q, _, i, score in plain if q < 4]
+        assert [(int(q), int(i), int(s)) for q, i, s in found] == want
+
+
+def test_no_vectors_give_no_rows(spark):
+    empty = spark.createDataFrame([], "id long, vector array<double>")
+    assert top_k.best_products(empty, F.col("id") % 20 == 0, 5, 64).collect() == []
