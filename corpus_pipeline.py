@@ -21,16 +21,33 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return scored.filter(F.col("score") >= tables.KEEP_SCORE).select("row.*")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Stored rows with a number of their own as ``doc_id``, beside ``text`` and the whole ``row``.
+
+    Deduplication names rows by their id; in documents it may be null or repeated.
+    """
+    return materialise(docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", F.struct("*").alias("row")))
+
+
+def kept_rows(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents of :func:`numbered` rows whose number is in ``kept``."""
+    return rows.join(kept.select("doc_id"), "doc_id", "left_semi").select("row.*")
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of equal texts, keep the row with the largest id."""
-    kept = exact_dedup.find_copies(docs, F.coalesce(F.col("doc_id") % 2 == 0, F.lit(False)))
-    return docs.join(kept.filter("doc_id = keep_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep exactly one row of each text, the last one stored, whatever the ids are."""
+    rows = numbered(docs)
+    found = exact_dedup.find_copies(rows, F.col("doc_id") % 2 == 0)
+    return kept_rows(rows, found.filter("doc_id = keep_id"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near duplicates, keep the row with the smallest id."""
-    kept = jaccard.near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of each group of near duplicates, the first one stored.
+
+    Texts without words are no duplicates of anything and all stay.
+    """
+    rows = numbered(docs)
+    return kept_rows(rows, jaccard.near_duplicates(rows).filter("doc_id = component_id"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
