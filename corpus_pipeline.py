@@ -7,11 +7,14 @@ folder of stored tables.  All stages but the last return the columns of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copresence.llm import exact_dedup, jaccard, packing, pii, quality, tables
-from copresence.operators.joins import materialise
+from copresence.operators.joins import materialise, temporary_tables
+from copresence.session import work_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -21,33 +24,51 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return scored.filter(F.col("score") >= tables.KEEP_SCORE).select("row.*")
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """Stored rows with a number of their own as ``doc_id``, beside ``text`` and the whole ``row``.
+def identified(docs: DataFrame) -> DataFrame:
+    """Rows with an id of their own as ``doc_id``, beside ``text`` and the whole ``row``.
 
-    Deduplication names rows by their id; in documents it may be null or repeated.
+    Deduplication names rows by their id.  Where an id is null or repeated, all rows
+    are numbered anew, and stored so that the numbers last.
     """
-    return materialise(docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", F.struct("*").alias("row")))
+    row = F.struct("*").alias("row")
+    counts = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+    if counts.filter("doc_id IS NULL OR n > 1").isEmpty():
+        return docs.select("doc_id", "text", row)
+    return materialise(docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", row))
+
 
+def kept_rows(rows: DataFrame, chosen: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents of :func:`identified` rows whose ids ``chosen`` returns for them.
 
-def kept_rows(rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents of :func:`numbered` rows whose number is in ``kept``."""
-    return rows.join(kept.select("doc_id"), "doc_id", "left_semi").select("row.*")
+    Only these ids are stored; the tables behind them are deleted.
+    """
+    path = work_folder(rows.sparkSession, "kept")
+    with temporary_tables():
+        chosen(rows).select("doc_id").write.parquet(path)
+    return rows.join(rows.sparkSession.read.parquet(path), "doc_id", "left_semi").select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep exactly one row of each text, the last one stored, whatever the ids are."""
-    rows = numbered(docs)
-    found = exact_dedup.find_copies(rows, F.col("doc_id") % 2 == 0)
-    return kept_rows(rows, found.filter("doc_id = keep_id"))
+    """Keep exactly one row of each text: the one with the largest id, or the last one
+    stored if ids are null or repeated."""
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return exact_dedup.find_copies(rows, F.col("doc_id") % 2 == 0).filter("doc_id = keep_id")
+
+    return kept_rows(identified(docs), latest)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, the first one stored.
+    """Keep one row of each group of near duplicates: the one with the smallest id, or
+    the first one stored if ids are null or repeated.
 
     Texts without words are no duplicates of anything and all stay.
     """
-    rows = numbered(docs)
-    return kept_rows(rows, jaccard.near_duplicates(rows).filter("doc_id = component_id"))
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        return jaccard.near_duplicates(rows).filter("doc_id = component_id")
+
+    return kept_rows(identified(docs), earliest)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
