@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from copresence.operators import membership
 from copresence.operators.pairing import STRICT, TOLERANT, counted_visits
 from copresence.operators.scan import expand_counts
-from copresence.plans import cleaning, jobs, movement, numeric, reports, spread
+from copresence.plans import cleaning, jobs, movement, numeric, reports, spread, visitors
 from copresence.plans.tracing import Trace
 from copresence.schema import PERSON, STATION
 from copresence.session import work_folder
@@ -210,6 +210,14 @@ def travel_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return movement.travel_time_quantiles(presence_log(spark, folder))
 
 
+def distinct_visitors_by_period(spark: SparkSession, folder: str, summaries: str | None = None) -> DataFrame:
+    """Visitors of every station in every range of days; the daily summaries that
+    they come from are stored in ``summaries``, or in a new work folder."""
+    summaries = summaries or work_folder(spark, "visitors")
+    visitors.store_daily_visitors(presence_log(spark, folder), summaries)
+    return visitors.visitors_by_period(visitors.stored_visitors(spark, summaries))
+
+
 # -- raw lines and numeric identifiers ---------------------------------------
 def parse_presence_lines_table(spark: SparkSession, folder: str) -> DataFrame:
     """The landed raw lines parsed into typed rows, with their line numbers."""

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from copresence.plans import movement, spread
+from copresence.plans import movement, spread, visitors
 from copresence.plans.tracing import Trace
 from copresence.schema import PRESENCE_LOG, WATCHLIST
 
@@ -130,3 +130,21 @@ def test_travel_times_equal_a_plain_walk(spark, seed):
         for q, estimate in ((0.5, row[3]), (0.9, row[4])):
             assert bisect.bisect_left(ordered, estimate) <= (q + 0.02) * len(ordered)
             assert bisect.bisect_right(ordered, estimate) >= (q - 0.02) * len(ordered)
+
+
+def test_days_are_added_one_by_one(spark, scratch):
+    day = 86_400
+    log = [("A", 5, 1, "x"), ("A", day + 5, 1, "x"), ("A", day + 6, 0, "y"), ("A", 3 * day, 2, "x"), (None, 1, 1, "x"), ("A", None, 1, "z")]
+    for start in (0, day, 3 * day):
+        new = [r for r in log if r[1] is not None and start <= r[1] < start + day]
+        visitors.store_daily_visitors(spark.createDataFrame(new, PRESENCE_LOG), f"{scratch}/visitors")
+    late = spark.createDataFrame([("A", 7, 1, "y"), ("A", 8, 1, "x")], PRESENCE_LOG)
+    visitors.store_daily_visitors(late, f"{scratch}/visitors")
+    found = visitors.visitors_by_period(visitors.stored_visitors(spark, f"{scratch}/visitors")).collect()
+    counts = {(r[0], r[1].day, r[2].day): r[3] for r in found}
+    assert counts == {("A", 1, 1): 2, ("A", 1, 2): 2, ("A", 1, 4): 2, ("A", 2, 2): 2, ("A", 2, 4): 2, ("A", 4, 4): 1, (None, 1, 1): 1}
+
+
+def test_no_visitors_give_no_periods(spark, scratch):
+    visitors.store_daily_visitors(spark.createDataFrame([("A", None, 1, "x")], PRESENCE_LOG), f"{scratch}/visitors")
+    assert visitors.visitors_by_period(visitors.stored_visitors(spark, f"{scratch}/visitors")).collect() == []
