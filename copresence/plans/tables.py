@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from copresence.operators import membership
 from copresence.operators.pairing import STRICT, TOLERANT, counted_visits
 from copresence.operators.scan import expand_counts
-from copresence.plans import cleaning, jobs, movement, numeric, reports, spread, visitors
+from copresence.plans import cleaning, companions, jobs, movement, numeric, reports, spread, visitors
 from copresence.plans.tracing import Trace
 from copresence.schema import PERSON, STATION
 from copresence.session import work_folder
@@ -218,6 +218,11 @@ def distinct_visitors_by_period(spark: SparkSession, folder: str, summaries: str
     return visitors.visitors_by_period(visitors.stored_visitors(spark, summaries))
 
 
+def travelling_companions(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of phones in the live feed that move together."""
+    return companions.travelling_companions(spark.read.parquet(table_path(folder, "presence_feed")))
+
+
 # -- raw lines and numeric identifiers ---------------------------------------
 def parse_presence_lines_table(spark: SparkSession, folder: str) -> DataFrame:
     """The landed raw lines parsed into typed rows, with their line numbers."""

@@ -17,6 +17,9 @@ PRESENCE_LOG = T.StructType(
     ]
 )
 
+#: The presence log as it is delivered live, with the time at which each row was received.
+PRESENCE_FEED = T.StructType([*PRESENCE_LOG, T.StructField("received_ts", T.LongType(), True)])
+
 #: The same four fields as raw text, the way a headerless CSV file holds them.
 PRESENCE_TEXT = T.StructType(
     [

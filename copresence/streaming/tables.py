@@ -1,7 +1,7 @@
 """Streaming tracing queries over a folder of stored tables.
 
-The stored ``presence_log`` is read as a file stream (every file under it is
-one arrival); the ``watchlist`` is read once.  Each function runs its stream
+The stored ``presence_log`` or ``presence_feed`` is read as a file stream (every file
+under it is one arrival); the ``watchlist`` is read once.  Each function runs its stream
 until all available files are processed (``availableNow``), then returns the
 result table.  State and checkpoints go to a new folder under the session's
 checkpoint folder, so a run can be resumed from there.
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from copresence.plans.tables import table_path, watchlist
 from copresence.schema import PRESENCE_LOG
 from copresence.session import work_folder
-from copresence.streaming import incremental
+from copresence.streaming import alerts, incremental
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -65,3 +65,10 @@ def time_contacts_stream(spark: SparkSession, folder: str) -> DataFrame:
     )
     q.awaitTermination()
     return incremental.time_contacts_result(spark, f"{base}/state")
+
+
+def open_stay_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    base = work_folder(spark, "open-stay-alerts-stream")
+    feed = alerts.read_feed_stream(spark, stream_path(spark, table_path(folder, "presence_feed")))
+    alerts.open_stay_alerts_stream(feed, f"{base}/out", f"{base}/checkpoint").awaitTermination()
+    return spark.read.schema(alerts.ALERTS).parquet(f"{base}/out")
