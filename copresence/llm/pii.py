@@ -1,13 +1,17 @@
 """Finding and redacting personal data with candidate spans and boosted trees.
 
 Patterns find mail addresses, IP addresses, payment cards and phone numbers by
-format and check.  For secrets, whose format is open, a generous generator
-proposes every long token that is more than a plain word.  Boosted trees judge
-the proposals by format and context; they learn from the tokens whose surroundings
-give them away, and the threshold is the lowest that keeps the wanted precision.
+format and check.  For secrets, whose format is open, several generous generators
+propose spans that may overlap: the whole value after a telltale name, tokens with
+symbols, and long runs of letters and digits.  Boosted trees judge the proposals by
+format and context, and the threshold is the lowest that keeps the wanted precision.
+
+The trees learn from values that a telltale name gives away.  They see each of these a
+second time without its context, so that the format alone can give a secret away too.
 
 Offsets count code points, ends are exclusive.  A null text counts as empty.
-Everything runs as SQL expressions.
+All spans are in one struct column, :data:`FOUND`, with an array for each kind; a column
+of that name is replaced, all others stay.  Everything runs as SQL expressions.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from copresence.llm.arrays import BLOCK, blocks, earlier, let
 from copresence.llm.boosting import BoostedTrees, fit_trees
 
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -32,16 +37,27 @@ PATTERNS = {
 #: Texts without a match of this hold none of the kind.
 HINTS = {"email": "@", "ip": "[.][0-9]", "card": "[0-9][ -]?[0-9]", "phone": "[+][0-9]"}
 
-#: Long tokens with a digit or a capital that is not just the first letter.
-PROPOSALS = r"(?<![A-Za-z0-9])(?=[A-Za-z]?[a-z]*+[0-9A-Z])[A-Za-z0-9]{12,}+"
+_NAMES = "password|passwd|pwd|token|secret|api_?key"
+
+#: Generators of proposals, each with its hint: long runs with a digit or a capital
+#: that is not just the first letter, tokens with symbols and a digit, and values.
+PROPOSALS = {
+    r"(?<![A-Za-z0-9])(?=[A-Za-z]?[a-z]*+[0-9A-Z])[A-Za-z0-9]{12,}+": "[0-9A-Z]",
+    r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z0-9]*+[_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{16,}+={0,2}": "[_/+-]",
+    rf"(?i)(?<=(?:{_NAMES})\s{{0,2}}[=:]\s{{0,2}}[\"']?)[^\s\"'<>,;&]{{5,}}[^\s\"'<>,;&.!?)]": rf"(?i)(?:{_NAMES})\s*[=:]",
+}
 
-#: Surroundings and beginnings that give a secret away.
-TELLTALE = r"(?i)(password|passwd|token|secret|api_?key)\s*[=:]\s*[\"']?$"
+#: A name in front of a value that gives it away, if it holds letters and digits.
+TELLTALE = rf"(?i)({_NAMES})\s*[=:]\s*[\"']?$"
+MIXED = r"^(?=.*[A-Za-z]).*[0-9]"
 KEY_FORMAT = r"^AKIA[0-9A-Z]{16}$"
 
 #: Share of selected proposals that must be known secrets, on the training texts.
 PRECISION = 0.98
 
+#: The column that holds all spans.
+FOUND = "personal_data"
+
 _SPANS = "array<struct<start:int,stop:int,match:string,before:string>>"
 
 
@@ -51,19 +67,62 @@ def find_spans(text: Column, pattern: str, hint: str) -> Column:
     The text between matches and the matches themselves come from two built-in
     functions; adding up their lengths gives the offsets.
     """
-    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("match"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found"))
 
-    def add(state: Column, piece: Column) -> Column:
-        gap, match = piece["gap"], piece["match"]
-        begin = state["at"] + F.length(gap)
-        stop = begin + F.length(match)
-        span = F.struct(begin.alias("start"), stop.alias("stop"), match.alias("match"), F.right(gap, F.lit(24)).alias("before"))
-        found = F.when(match.isNull(), state["found"]).otherwise(F.array_append(state["found"], span))
-        return F.struct(F.coalesce(stop, begin).alias("at"), found.alias("found"))
+    def located(parts: Column) -> Column:
+        gaps, matches = parts["gaps"], parts["matches"]
+        sizes = F.transform(matches, lambda m, i: F.length(F.get(gaps, i)) + F.length(m))
+
+        def span(begins: Column, match: Column, i: Column) -> Column:
+            gap = F.get(gaps, i)
+            start = F.get(begins, i) + F.length(gap)
+            return F.struct(start.alias("start"), (start + F.length(match)).alias("stop"), match.alias("match"), F.right(gap, F.lit(24)).alias("before"))
+
+        return let(earlier(sizes, F.lit(0), lambda a, b: a + b), lambda begins: F.transform(matches, lambda m, i: span(begins, m, i)))
+
+    parts = F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("matches"))
+    return F.when(text.rlike(hint), let(parts, located)).otherwise(F.array().cast(_SPANS))
+
+
+def joined(spans: Column) -> Column:
+    """Spans in order, those that overlap made one, which takes the kind of the first."""
+
+    def join(items: Column) -> Column:
+        def head(reached: Column, s: Column, i: Column) -> Column:
+            return F.struct(s["start"].alias("start"), s["kind"].alias("kind"), F.get(reached, i).alias("reached"))
+
+        def close(heads: Column) -> Column:
+            last = F.array_max(F.transform(items, lambda s: s["stop"]))
+
+            def whole(h: Column, i: Column) -> Column:
+                stop = F.coalesce(F.get(heads, i + 1)["reached"], last)
+                return F.struct(h["start"].alias("start"), stop.alias("stop"), h["kind"].alias("kind"))
+
+            return F.transform(heads, whole)
+
+        reached = earlier(F.transform(items, lambda s: s["stop"]), F.lit(0), F.greatest)
+        heads = let(reached, lambda r: F.transform(items, lambda s, i: head(r, s, i)))
+        return let(F.filter(heads, lambda h: h["start"] >= h["reached"]), close)
+
+    return let(F.array_sort(spans), join)
+
 
-    spans = F.aggregate(pieces, start, add, lambda state: state["found"])
-    return F.when(text.rlike(hint), spans).otherwise(F.array().cast(_SPANS))
+def outside(spans: Column, others: Column) -> Column:
+    """Those of ``spans`` that lie within none of ``others``."""
+
+    def marked(mine: bool):
+        return lambda s: F.struct(s["start"].alias("start"), F.lit(mine).alias("mine"), s["stop"].alias("stop"))
+
+    def open_ones(items: Column) -> Column:
+        # In order of their start, a span lies within an earlier one that ends no sooner.
+        stops = F.transform(items, lambda s: F.when(s["mine"], 0).otherwise(s["stop"]))
+        return let(earlier(stops, F.lit(0), F.greatest), lambda covered: F.filter(items, lambda s, i: s["mine"] & (s["stop"] > F.get(covered, i))))
+
+    return let(F.array_sort(F.concat(F.transform(spans, marked(True)), F.transform(others, marked(False)))), open_ones)
+
+
+def tagged(spans: Column, kind: str) -> Column:
+    """Spans with only their offsets and their ``kind``."""
+    return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), F.lit(kind).alias("kind")))
 
 
 def _digits(match: Column) -> Column:
@@ -88,19 +147,28 @@ def _valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
-def with_patterns(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add one column of spans for each kind in :data:`PATTERNS`."""
-    whole = F.coalesce(F.col(text), F.lit(""))
-    found = docs.withColumns({k: find_spans(whole, p, HINTS[k]) for k, p in PATTERNS.items()})
+def patterns_in(text: Column) -> list[Column]:
+    """One column of spans for each kind in :data:`PATTERNS`."""
 
     def valid(kind: str) -> Column:
-        return F.filter(kind, lambda span: _valid(kind, span["match"]))
+        return F.filter(find_spans(text, PATTERNS[kind], HINTS[kind]), lambda span: _valid(kind, span["match"]))
 
-    return found.withColumns({kind: valid(kind) for kind in PATTERNS})
+    return [tagged(valid(kind), kind).alias(kind) for kind in PATTERNS]
 
 
-#: How many numbers :func:`features` gives.
-FEATURES = 6
+def with_patterns(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Add the spans of all kinds in :data:`PATTERNS`."""
+    return docs.withColumn(FOUND, F.struct(*patterns_in(F.coalesce(F.col(text), F.lit("")))))
+
+
+def proposals(text: Column) -> Column:
+    """The proposals of all generators; they may overlap."""
+    return F.concat(*[find_spans(text, pattern, hint) for pattern, hint in PROPOSALS.items()])
+
+
+#: How many numbers :func:`features` gives; the last :data:`CONTEXT` describe the context.
+FEATURES = 8
+CONTEXT = 2
 
 
 def features(span: Column) -> list[Column]:
@@ -108,9 +176,10 @@ def features(span: Column) -> list[Column]:
     token, n = span["match"], F.length(span["match"])
     share = [F.floor(10 * F.length(F.regexp_replace(token, f"[^{c}]", "")) / n).cast("int") for c in ("0-9", "A-Z")]
     turns = F.least(F.regexp_count(token, F.lit("[0-9](?=[A-Za-z])")), F.lit(6)).cast("int")
-    assigned = span["before"].rlike("[=:]\\s*[\"']?$").cast("int")
     letters = F.size(F.array_distinct(F.split(token, "")))
-    return [F.least(n / 4, F.lit(12)).cast("int"), *share, turns, F.least(letters / 2, F.lit(12)).cast("int"), assigned]
+    symbols = token.rlike("[^A-Za-z0-9]").cast("int")
+    context = [span["before"].rlike(r).cast("int") for r in ("[=:]\\s*[\"']?$", TELLTALE)]
+    return [F.least(n / 4, F.lit(12)).cast("int"), *share, turns, F.least(letters / 2, F.lit(12)).cast("int"), symbols, *context]
 
 
 def fit_secrets(docs: DataFrame) -> BoostedTrees:
@@ -119,56 +188,63 @@ def fit_secrets(docs: DataFrame) -> BoostedTrees:
     Only counts by feature values leave the executors; the ranges of the features
     bound their number.
     """
-    spans = docs.select(F.explode(find_spans(F.coalesce("text", F.lit("")), PROPOSALS, "[0-9A-Z]")).alias("span"))
+    spans = docs.select(F.explode(proposals(F.coalesce("text", F.lit("")))).alias("span"))
     span = F.col("span")
-    known = span["before"].rlike(TELLTALE) | span["match"].rlike(KEY_FORMAT)
-    cells = spans.groupBy(F.array(*features(span)).alias("x")).agg(F.count_if(known), F.count_if(~known)).collect()
+    known = (span["before"].rlike(TELLTALE) & span["match"].rlike(MIXED)) | span["match"].rlike(KEY_FORMAT)
+    described = spans.select(F.array(*features(span)).alias("x"), known.alias("known"))
+    bare = F.concat(F.slice("x", 1, FEATURES - CONTEXT), F.array_repeat(F.lit(0), CONTEXT))
+    seen = described.select("known", F.explode(F.when(F.col("known"), F.array("x", bare)).otherwise(F.array("x"))).alias("x"))
+    cells = seen.groupBy("x").agg(F.count_if("known"), F.count_if(~F.col("known"))).collect()
     return fit_trees([(tuple(x), pos, neg) for x, pos, neg in cells], PRECISION)
 
 
 def find_personal_data(docs: DataFrame, secrets: BoostedTrees, text: str = "text") -> DataFrame:
-    """Add a column of spans for each kind of personal data, ``secret`` among them.
+    """Add the spans of all kinds of personal data, ``secret`` among them.
 
-    A secret never overlaps a span of another kind.
+    Proposals that the trees choose become one secret where they overlap.  Those within
+    a span of another kind are left out.
     """
-    proposals = find_spans(F.coalesce(F.col(text), F.lit("")), PROPOSALS, "[0-9A-Z]")
-    described = F.transform(proposals, lambda s: s.withField("x", F.array(*features(s))))
+    described = F.transform(proposals(F.coalesce(F.col(text), F.lit(""))), lambda s: s.withField("x", F.array(*features(s))))
     chosen = F.filter(described, lambda s: secrets.selects([s["x"][i] for i in range(FEATURES)]))
-    found = with_patterns(docs, text).withColumn("secret", F.transform(chosen, lambda s: s.dropFields("x")))
-    others = F.concat(*PATTERNS)
-    free = F.filter("secret", lambda s: ~F.exists(others, lambda o: (o["start"] < s["stop"]) & (s["start"] < o["stop"])))
-    return found.withColumn("secret", free)
+    others = F.concat(*[F.col(FOUND)[kind] for kind in PATTERNS])
+    none = F.array().cast("array<struct<start:int,stop:int,kind:string>>")
+    secret = let(tagged(chosen, "secret"), lambda c: F.when(F.size(c) > 0, joined(tagged(outside(c, others), "secret"))).otherwise(none))
+    return with_patterns(docs, text).withColumn(FOUND, F.col(FOUND).withField("secret", secret))
 
 
 def span_list(kinds: list[str]) -> Column:
     """Spans as text: ``kind:start:end``, by kind and then start, joined by commas."""
-
-    def named(kind: str) -> Column:
-        return F.transform(kind, lambda s: F.concat_ws(":", F.lit(kind), s["start"].cast("string"), s["stop"].cast("string")))
-
-    return F.array_join(F.concat(*map(named, kinds)), ",")
+    spans = F.concat(*[F.col(FOUND)[kind] for kind in kinds])
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["stop"].cast("string"))), ",")
 
 
 def redact(found: DataFrame, text: str = "text") -> DataFrame:
-    """Replace every span by its kind in angle brackets and drop the span columns.
+    """Replace every span by its kind in angle brackets and drop the column of spans.
 
-    Where spans of two kinds overlap, the one that starts first is replaced.
+    Spans of several kinds that overlap are replaced as one, by the kind of the first.
     """
-    kinds = [*PATTERNS, "secret"]
 
-    def tagged(kind: str) -> Column:
-        return F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), F.lit(kind).alias("kind")))
+    def clean(spans: Column) -> Column:
+        def cut(part: Column, k: Column) -> Column:
+            """The text up to the last span of a block, cut out first, since finding a
+            place takes as long as the text before it."""
+            begin = F.coalesce(F.get(spans, k * F.lit(BLOCK) - 1)["stop"], F.lit(0))
+
+            def replaced(piece: Column) -> Column:
+                def one(s: Column, i: Column) -> Column:
+                    at = F.coalesce(F.get(part, i - 1)["stop"], piece["begin"])
+                    before = F.substring(piece["text"], at - piece["begin"] + 1, s["start"] - at)
+                    return F.concat(before, F.lit("<"), s["kind"], F.lit(">"))
+
+                return F.transform(part, one)
 
-    whole = found.withColumn("_spans", F.array_sort(F.concat(*map(tagged, kinds))))
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<a:int,b:int,kind:string>>").alias("cuts"))
+            size = F.element_at(part, -1)["stop"] - begin
+            piece = F.struct(begin.alias("begin"), F.substring(F.col(text), begin + 1, size).alias("text"))
+            return F.when(F.size(part) > 0, let(piece, replaced)).otherwise(F.array().cast("array<string>"))
 
-    def cut(state: Column, s: Column) -> Column:
-        piece = F.struct(state["at"].alias("a"), s["start"].alias("b"), s["kind"].alias("kind"))
-        more = F.struct(s["stop"].alias("at"), F.array_append(state["cuts"], piece).alias("cuts"))
-        return F.when(s["start"] >= state["at"], more).otherwise(state)
+        rest = F.substring(F.col(text), F.element_at(spans, -1)["stop"] + 1, F.length(text))
+        return F.concat(F.array_join(F.flatten(F.transform(blocks(spans), cut)), ""), rest)
 
-    whole = whole.withColumn("_cuts", F.aggregate("_spans", begin, cut))
-    kept = F.transform("_cuts.cuts", lambda c: F.concat(F.substring(F.col(text), c["a"] + 1, c["b"] - c["a"]), F.lit("<"), c["kind"], F.lit(">")))
-    rest = F.substring(F.col(text), F.col("_cuts.at") + 1, F.length(text))
-    clean = F.when(F.size("_spans") > 0, F.concat(F.array_join(kept, ""), rest)).otherwise(F.col(text))
-    return whole.withColumn(text, clean).drop("_spans", "_cuts", *kinds)
+    spans = F.concat(*[F.col(FOUND)[kind] for kind in (*PATTERNS, "secret")])
+    redacted = F.when(F.size(spans) > 0, let(joined(spans), clean)).otherwise(F.col(text))
+    return found.withColumn(text, redacted).drop(FOUND)

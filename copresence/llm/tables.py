@@ -155,7 +155,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     base = list(pii.PATTERNS)
     return found.select(
         "doc_id",
-        *[F.size(k).cast("bigint").alias(f"n_{k}") for k in base],
+        *[F.size(F.col(pii.FOUND)[k]).cast("bigint").alias(f"n_{k}") for k in base],
         F.sha2(pii.span_list(base), 256).alias("base_sha256"),
         pii.span_list([*base, "secret"]).alias("spans"),
     )

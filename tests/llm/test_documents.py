@@ -4,6 +4,8 @@ import hashlib
 import os
 import random
 import re
+import time
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -269,11 +271,38 @@ def test_rare_secrets_are_learned_from_all_documents(spark):
     rare = F.xxhash64("id") > int(0.998 * 2**63)
     text = F.when(rare, F.concat(F.lit("see password="), F.sha1(F.col("id").cast("string").cast("binary")))).otherwise("see PlainLongWords here")
     docs = spark.range(40_000).select(F.col("id").alias("doc_id"), text.alias("text"), rare.alias("rare"))
-    found = pii.find_personal_data(docs, pii.fit_secrets(docs)).filter("size(secret) > 0 OR rare")
-    sizes = [(r.rare, len(r.secret)) for r in found.collect()]
+    found = pii.find_personal_data(docs, pii.fit_secrets(docs)).filter("size(personal_data.secret) > 0 OR rare")
+    sizes = [(r.rare, len(r.personal_data.secret)) for r in found.collect()]
     assert len(sizes) > 10 and set(sizes) == {(True, 1)}
 
 
+def test_whole_values_and_columns_named_like_a_kind(spark):
+    """The credentials are made up for this test."""
+    texts = {
+        "password=hunter2 ok": "password=<secret> ok",
+        "Api_Key: 'ab-cd_12/34+ef56gh78ij90kl==', see": "Api_Key: '<secret>', see",
+        "the token: nobody-knows it": "the token: nobody-knows it",
+        "password=a1b2c3@mail.org": "password=<email>",
+        "ReadTheLongManual from some/long/path-of-things": "ReadTheLongManual from some/long/path-of-things",
+    }
+    rows = [(i % 5, list(texts)[i % 5], "kept") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, email string")
+    clean = pii.redact(pii.find_personal_data(docs, pii.fit_secrets(docs))).distinct().collect()
+    assert sorted((r.text, r.email) for r in clean) == sorted((t, "kept") for t in texts.values())
+
+
+def test_many_matches_in_one_text(spark):
+    """Made-up addresses and digests, 20,000 of each in one text."""
+    rng = random.Random(9)
+    pairs = [(f"a{i}@b.org", f"c{rng.getrandbits(156):039x}") for i in range(20_000)]
+    text = " é ".join(f"{mail} token={key}" for mail, key in pairs)
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    start = time.monotonic()
+    clean = pii.redact(pii.find_personal_data(docs, pii.fit_secrets(docs))).first().text
+    assert Counter(clean.split(" é ")) == {"<email> token=<secret>": len(pairs)}
+    assert time.monotonic() - start < 60
+
+
 def test_rows_that_share_an_id_keep_their_own_lines(spark):
     rows = [(1, "aaa\nbbb"), (1, "ccc\naaa"), (2, "bbb\nddd"), (None, "aaa"), (3, "ddd"), (3, "ddd")]
     found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
