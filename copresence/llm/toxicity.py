@@ -2,10 +2,11 @@
 
 Every token gets a symbol: an insult, a threat, a target, a negation, a word
 that reports speech, or nothing of note.  Transducers for directed insults,
-threats against someone, negated and reported insults are composed into one
+threats against someone, and negated and reported ones of both are composed into one
 machine, which reads each clause that holds an insult or a threat and adds up
-what its patterns weigh.  An insult that is reported or negated counts for
-little; one that is aimed at somebody counts for more than the word alone.
+what its patterns weigh.  What is reported or negated counts for little; an insult
+aimed at somebody counts for more than the word alone, and a threat only counts with
+somebody before or after it.
 
 Insults are learned from labelled documents as word beginnings, which also
 covers inflected forms.  A logistic curve over the clause scores, fitted on the
@@ -30,8 +31,16 @@ from pyspark.sql import types as T
 from copresence.llm.labelled import SAMPLE_DOCS, labelled_sample
 from copresence.llm.transducers import Transducer, compose, near, weigh
 
-#: Words of the grammar that need no learning, in English, German, French and Spanish.
-THREATS = frozenset("kill hurt destroy beat burn töten schlagen vernichten tuer frapper brûler matar golpear quemar".split())
+#: Stems of threats and their endings, in English, German, French and Spanish.
+THREAT_FORMS = {
+    "kill hurt destroy beat burn": ["", "s", "ed", "ing", "en"],
+    "töt schlag vernicht": ["en", "e", "t", "et", "est", "ete"],
+    "tu frapp brûl": ["er", "e", "es", "ez", "é", "erai", "erait"],
+    "mat golpe quem": ["ar", "o", "as", "a", "an", "é", "ó", "aré"],
+}
+THREATS = frozenset(stem + ending for stems, endings in THREAT_FORMS.items() for stem in stems.split() for ending in endings)
+
+#: Other words of the grammar that need no learning.
 TARGETS = frozenset("you your he she they him them du dich ihr euch er sie tu toi vous il elle ils tú te usted él ella ellos".split())
 NEGATIONS = frozenset("not never no isn't aren't nicht nie kein keine ne pas jamais no nunca jamás".split())
 REPORTS = frozenset("said says called wrote quoted sagte nannte schrieb dit appelé écrit dijo llamó escribió".split())
@@ -49,19 +58,23 @@ REMEMBERED = 400_000
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, END = "oitynre"
 
-#: Weight of an insult on its own, aimed at someone, negated and reported, and
-#: of a threat on its own and against someone.
-WEIGHTS = {INSULT: 1.0, "D": 1.3, "N": 0.3, "R": 0.3, THREAT: 0.0, "T": 1.0}
+#: Weight of an insult on its own, aimed at someone, negated and reported; of a threat
+#: after its target, of a target after a threat, and of a negated or reported threat.
+WEIGHTS = {INSULT: 1.0, "D": 1.3, "N": 0.3, "R": 0.3, "T": 1.0, "A": 1.0, "W": 0.3}
 
 
 def grammar() -> Transducer:
-    """The composed machine: context first, then what each pattern weighs."""
+    """The composed machine: context first, then what each pattern weighs.
+
+    A weak threat (``M``) is one that is reported or negated.
+    """
     return compose(
         [
-            near(REPORT, INSULT, "R", 8, END),
-            near(NEGATION, INSULT, "N", 3, END),
-            near(TARGET, INSULT, "D", 3, END),
-            near(TARGET, THREAT, "T", 4, END),
+            near(REPORT, {INSULT: "R", THREAT: "M"}, 8, END),
+            near(NEGATION, {INSULT: "N", THREAT: "M"}, 3, END),
+            near(TARGET, {INSULT: "D"}, 3, END),
+            near(TARGET, {THREAT: "T", "M": "W"}, 4, END),
+            near(THREAT, {TARGET: "A"}, 4, END),
             weigh(WEIGHTS),
         ],
         OTHER + INSULT + THREAT + TARGET + NEGATION + REPORT + END,

@@ -45,13 +45,13 @@ def compose(machines: list[Transducer], symbols: str) -> Transducer:
     return Transducer(moves, {})
 
 
-def near(opener: str, symbol: str, written: str, reach: int, end: str) -> Transducer:
-    """Rewrite ``symbol`` to ``written`` within ``reach`` tokens after ``opener``.
+def near(opener: str, written: dict[str, str], reach: int, end: str) -> Transducer:
+    """Rewrite the symbols in ``written`` within ``reach`` tokens after ``opener``.
 
     The symbol ``end`` closes the clause and with it the reach.
     """
     moves = {(s, opener): (reach, opener, 0.0) for s in range(reach + 1)}
-    moves |= {(s, symbol): (s - 1, written, 0.0) for s in range(1, reach + 1)}
+    moves |= {(s, old): (s - 1, new, 0.0) for s in range(1, reach + 1) for old, new in written.items()}
     moves |= {(s, end): (0, end, 0.0) for s in range(reach + 1)}
     return Transducer(moves, {s: s - 1 for s in range(1, reach + 1)})
 

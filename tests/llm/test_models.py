@@ -68,6 +68,34 @@ def test_reported_insults_count_less():
     assert aimed > alone > reported > clean == 0
 
 
+def plain_threats(words):
+    """What the threats of one clause weigh, by looking around each of them."""
+    kinds = {"you": "target", "he": "target", "not": "negation", "said": "report", "kill": "threat", "killed": "threat"}
+    clause, total = [kinds.get(w) for w in words], 0.0
+    last = None
+    for i, kind in enumerate(clause):
+        if kind == "threat":
+            weak = "report" in clause[max(0, i - 8) : i] or "negation" in clause[max(0, i - 3) : i]
+            aimed = "target" in clause[max(0, i - 4) : i]
+            total += (0.3 if weak else 1.0) * aimed
+            last = None if weak or aimed else i
+        elif kind == "target" and last is not None and i - last <= 4:
+            total += 1.0
+    return total
+
+
+def test_threats_equal_a_plain_matcher():
+    """The sentences are made up for this test."""
+    scorer = toxicity.ClauseScorer(frozenset())
+    direct, reported = (sum(scorer.clauses(t)) for t in ("I will kill you", "he said he would not kill you"))
+    assert direct > reported > 0 == sum(scorer.clauses("we kill time. you wait"))
+    rng = random.Random(6)
+    for _ in range(2000):
+        words = rng.choices(["you", "he", "not", "said", "we", "go", "on", "there"], weights=[1, 1, 1, 1, 4, 4, 4, 4], k=rng.randrange(1, 14))
+        words.insert(rng.randrange(len(words) + 1), rng.choice(["kill", "killed"]))
+        assert sum(scorer.clauses(" ".join(words))) == pytest.approx(plain_threats(words)), words
+
+
 def test_best_products_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = np.round(rng.normal(size=(300, 10)), 1).tolist()
