@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from copresence.llm.labelled import SAMPLE_DOCS, labelled_sample
 from copresence.llm.transducers import Transducer, compose, near, weigh
+from copresence.operators.joins import materialise
 
 #: Stems of threats and their endings, in English, German, French and Spanish.
 THREAT_FORMS = {
@@ -193,7 +194,7 @@ def _logistic(features: np.ndarray, labels: np.ndarray, pull: float = 1e-2) -> n
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_DOCS) -> ToxicityModel:
     """Learn insults and the curve from at most ``rows`` labelled documents."""
-    sample = labelled_sample(docs, labels, "toxic", rows)
+    sample = materialise(labelled_sample(docs, labels, "toxic", rows))
     insults = learn_insults(sample)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
