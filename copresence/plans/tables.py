@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from copresence.operators import membership
 from copresence.operators.pairing import STRICT, TOLERANT, counted_visits
 from copresence.operators.scan import expand_counts
-from copresence.plans import cleaning, companions, jobs, movement, numeric, reports, spread, visitors
+from copresence.plans import cleaning, companions, jobs, movement, nightly, numeric, pseudonyms, repair, reports, spread, visitors
 from copresence.plans.tracing import Trace
 from copresence.schema import PERSON, STATION
-from copresence.session import work_folder
+from copresence.session import private_folder, work_folder
 from copresence.sources.text import numeric_log, parse_presence_lines
 
 LOG_COLUMNS = [STATION, "ts", "kind", PERSON]
@@ -46,6 +46,11 @@ def presence_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "presence_lines")).select("line_no", "line")
 
 
+def presence_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The live feed: the log's columns and ``received_ts``."""
+    return spark.read.parquet(table_path(folder, "presence_feed"))
+
+
 def trace(spark: SparkSession, folder: str) -> Trace:
     return Trace(presence_log(spark, folder), watchlist(spark, folder))
 
@@ -220,7 +225,12 @@ def distinct_visitors_by_period(spark: SparkSession, folder: str, summaries: str
 
 def travelling_companions(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of phones in the live feed that move together."""
-    return companions.travelling_companions(spark.read.parquet(table_path(folder, "presence_feed")))
+    return companions.travelling_companions(presence_feed(spark, folder))
+
+
+def nightly_notification_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Trace the live feed night by night: who was notified when, and who is still listed."""
+    return nightly.run_nights(presence_feed(spark, folder), watchlist(spark, folder), out or work_folder(spark, "nights"))
 
 
 # -- raw lines and numeric identifiers ---------------------------------------
@@ -235,6 +245,19 @@ def clean_log_job(spark: SparkSession, folder: str, out: str | None = None) -> D
     return cleaning.clean_log(presence_log(spark, folder), presence_lines(spark, folder), out or work_folder(spark, "clean"))
 
 
+def repair_log_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Stays from enters and exits, lost times filled in; a log without gaps is stored
+    beside them in ``out``, or in a new work folder."""
+    return repair.repair_log(presence_log(spark, folder), out or work_folder(spark, "repaired"))
+
+
+def pseudonymous_log_job(spark: SparkSession, folder: str, out: str | None = None, private: str | None = None) -> DataFrame:
+    """The log with pseudonyms for phones, stored beside the watchlist's in ``out``, or in
+    a new work folder.  The key stays in ``private``, or in the session's private folder."""
+    tables = presence_log(spark, folder), watchlist(spark, folder)
+    return pseudonyms.share_log(*tables, private or private_folder(spark), out or work_folder(spark, "shared"))
+
+
 def numeric_id_log(spark: SparkSession, folder: str) -> DataFrame:
     return numeric_log(presence_log(spark, folder))
 

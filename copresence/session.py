@@ -22,6 +22,9 @@ DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_BYTES_CONF = "copresence.broadcast.maxBytes"
 DEFAULT_BROADCAST_MAX_BYTES = 128 << 20
 
+#: Folder for what must outlast a run and must not be shared, such as the key of pseudonyms.
+PRIVATE_FOLDER_CONF = "copresence.privateFolder"
+
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -66,6 +69,12 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def private_folder(spark: SparkSession) -> str:
+    """The folder set for private, lasting files, or one beside the session's stored tables."""
+    stored = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return spark.conf.get(PRIVATE_FOLDER_CONF, None) or f"{stored}/copresence-private"
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder for one run's intermediate files.
 

@@ -33,7 +33,7 @@ def folder(data_dir):
 @pytest.fixture(scope="module")
 def duck(folder):
     con = duckdb.connect()
-    for t in ["presence_log", "watchlist", "presence_lines"]:
+    for t in ["presence_log", "watchlist", "presence_lines", "presence_feed"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
