@@ -1,6 +1,8 @@
 """Balanced label propagation: linked documents share a shard, row counts stay even.
 
-Documents with equal texts are linked.  Every document starts in a shard chosen
+Documents with equal texts form a group, and groups may be linked with each other.
+Label propagation first joins linked groups into larger ones of bounded size
+(:mod:`copresence.llm.propagation`).  Every document starts in a shard chosen
 by a hash of its id.  In each round, every group that has no place yet wishes for
 the shard that holds most of its rows, of those with room for all of them, and
 shards admit groups until they are full.  Rounds go on until every group has its
@@ -23,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from copresence.llm.propagation import cluster_nodes
 from copresence.llm.ranking import number_within
 from copresence.operators.joins import materialise
 
@@ -30,6 +33,9 @@ from copresence.operators.joins import materialise
 #: about this size where no shard can hold it whole.
 PIECES_PER_SHARD = 64
 
+#: Linked groups join while they have at most this share of a shard.
+CLUSTERS_PER_SHARD = 16
+
 #: Orders of admission within one class of group sizes.
 _PORTIONS = 2048
 
@@ -156,15 +162,25 @@ def _placed(shard: Column, rank: Column, counts: dict[int, int], shards: int) ->
     return to.cast("int"), slot.cast("bigint")
 
 
-def shard_rows(docs: DataFrame, link: Column, shards: int = 8) -> DataFrame:
-    """Add ``shard`` and ``slot`` to documents; rows with an equal ``link`` are linked.
+def _join_groups(stored: DataFrame, links: DataFrame, quota: int) -> DataFrame:
+    """``stored`` with one ``link`` for all groups that propagation puts together."""
+    groups = stored.filter("link IS NOT NULL").groupBy(F.col("link").alias("node")).agg(F.count(F.lit(1)).alias("rows"))
+    clusters = cluster_nodes(groups, links, quota).filter("node <> label").withColumnRenamed("node", "link")
+    return materialise(stored.join(clusters, "link", "left").withColumn("link", F.coalesce("label", "link")).drop("label"))
+
+
+def shard_rows(docs: DataFrame, link: Column, shards: int = 8, links: DataFrame | None = None) -> DataFrame:
+    """Add ``shard`` and ``slot`` to documents; rows with an equal ``link`` belong together.
 
-    ``docs`` needs ``doc_id``; its other columns are kept.  Slots count from 0 in
-    every shard without gaps.
+    ``docs`` needs ``doc_id``; its other columns are kept.  ``links`` has ``a`` and ``b``,
+    two values of ``link`` whose documents should share a shard too, if possible.
+    Slots count from 0 in every shard without gaps.
     """
     home = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
     stored = materialise(docs.select("doc_id", F.struct("*").alias("row"), link.alias("link"), home.alias("home")))
     rows = stored.count()
+    if links is not None:
+        stored = _join_groups(stored, links, rows // shards // CLUSTERS_PER_SHARD)
     groups = stored.filter("link IS NOT NULL").groupBy("link").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     pieces = F.ceil(F.col("n") * PIECES_PER_SHARD / max(rows // shards, 1))
     piece = F.when(F.col("n").isNotNull(), F.pmod(F.xxhash64("doc_id", F.lit(1)), pieces))

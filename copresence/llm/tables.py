@@ -27,6 +27,7 @@ from copresence.llm import (
     top_k,
     toxicity,
 )
+from copresence.operators.joins import materialise
 
 #: Least toxicity score of a document that counts as toxic.
 TOXIC_SCORE = 0.7
@@ -116,17 +117,27 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return top_k.best_products(vectors, F.col("id") % 20 == 0, k=20, scale=64)
 
 
+def _variants(docs: DataFrame) -> DataFrame:
+    """Links between each text and the first of those that differ from it only in case
+    or white space.  ``docs`` has ``digest`` of the text, and ``letters`` of what is left."""
+    texts = docs.filter("digest IS NOT NULL").select("digest", "letters").distinct()
+    first = texts.groupBy("letters").agg(F.min("digest").alias("a"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    return texts.join(first, "letters").select("a", F.col("digest").alias("b"))
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Put every document into one of eight shards of equal row counts, equal
-    texts together."""
+    """Put every document into one of eight shards of equal row counts, equal texts
+    together, and beside them those that differ only in case or white space."""
     text = F.coalesce("text", F.lit(""))
     docs = _table(spark, folder, "documents").select(
         "doc_id",
         (F.octet_length(text) + 1).cast("bigint").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.sha2(F.col("text").cast("binary"), 256).alias("digest"),
+        F.sha2(F.lower(F.regexp_replace("text", r"\s+", "")).cast("binary"), 256).alias("letters"),
     )
-    placed = sharding.shard_rows(docs, F.col("digest"), 8)
+    docs = materialise(docs)
+    placed = sharding.shard_rows(docs.drop("letters"), F.col("digest"), 8, _variants(docs))
     return placed.select(
         "doc_id",
         "size",

@@ -218,6 +218,23 @@ def test_groups_share_a_shard_while_one_has_room(spark):
         assert len(spread) == pairs + tens and (spread == 1).all()
 
 
+def test_chains_of_links_are_cut_less_than_by_a_hash(spark, empty):
+    """Chains of 12 groups, a hub that a third of all rows is linked with, and odd links."""
+    rows = [(i, f"g{i // 2}") for i in range(2400)] + [(2400 + i, f"h{i}") for i in range(1600)] + [(4000, None)]
+    chains = [(f"g{i}", f"g{i + 1}") for i in range(1199) if i % 12 != 11]
+    odd = [("g0", "g0"), ("g1", "g0"), ("g5", "unknown"), (None, "g7")]
+    links = spark.createDataFrame(chains + [(f"h{i}", "h0") for i in range(1600)] + odd, "a string, b string")
+    found = sharding.shard_rows(spark.createDataFrame(rows, "doc_id long, link string"), F.col("link"), 8, links).toPandas()
+    sizes = found.groupby("shard").size()
+    assert len(found) == len(rows) and sizes.max() - sizes.min() <= 1
+    assert (found[found.doc_id < 2400].groupby("link").shard.nunique() == 1).all()
+    shard = dict(zip(found.link, found.shard))
+    # A placement by hash cuts seven links of eight.
+    assert sum(shard[a] != shard[b] for a, b in chains) < 0.4 * len(chains)
+    none = empty.select("doc_id", F.col("text").alias("a"), F.col("text").alias("b"))
+    assert sharding.shard_rows(empty, F.col("text"), 4, none).count() == 0
+
+
 def test_patterns_match_a_plain_search(spark):
     """All names, numbers and keys here are invented."""
     plain = {
