@@ -12,7 +12,9 @@ variants are aggregated and joined back, and the words are then compared.
 Lines with no other line that shares half their words in place cannot have such
 a partner and are set aside first, which leaves few lines to expand.
 
-Words are separated by single blanks.  Empty lines always stay, since they part
+Words are separated by single blanks.  In a line mostly in a script that writes no
+blanks between words, each character stands for a word instead, and two count as one
+towards ``least_words``.  Empty lines always stay, since they part
 paragraphs, as do null texts and rows without an id.  Earliest means smallest
 ``doc_id``, then the line's place in the document.  Rows that share an id but not a text
 are separate documents; rows that share both lose the same lines.
@@ -33,6 +35,10 @@ from copresence.operators.joins import bounded_side, materialise
 LEAST_WORDS = 8
 
 
+#: A place after a letter of a script without blanks between words, unless a blank follows.
+UNPARTED = r"(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])(?=[^ ])"
+
+
 def _hash(*parts: Column, seed: int) -> Column:
     """A hash of 42 bits, so that sums over any line's words fit a long."""
     return F.shiftright(F.xxhash64(*parts, F.lit(seed)), 22)
@@ -44,11 +50,16 @@ def _version() -> Column:
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
-    """The lines that are not empty: ``place`` (document and line), ``line``, ``words``."""
+    """The lines that are not empty: ``place`` (document and line), ``line``, ``parted`` (the
+    line with blanks between its words), ``words``, and ``by_letter``: whether these are letters."""
     known = docs.filter("doc_id IS NOT NULL").select("doc_id", _version().alias("version"), F.split("text", "\n").alias("lines"))
     lines = known.select("doc_id", "version", F.posexplode("lines").alias("line_no", "line"))
-    words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    return lines.select(F.struct("doc_id", "version", "line_no").alias("place"), "line", words.alias("words")).filter("line <> ''")
+    # Letters of these scripts take three bytes each.
+    by_letter = F.octet_length("line") > 2 * F.length("line")
+    parted = F.when(by_letter, F.regexp_replace("line", UNPARTED, " ")).otherwise(F.col("line"))
+    lines = lines.filter("line <> ''").withColumns({"by_letter": by_letter, "parted": parted})
+    words = F.length("parted") - F.length(F.replace("parted", F.lit(" "), F.lit(""))) + 1
+    return lines.select(F.struct("doc_id", "version", "line_no").alias("place"), "line", "parted", words.alias("words"), "by_letter")
 
 
 def _halves() -> Column:
@@ -58,7 +69,7 @@ def _halves() -> Column:
     for shorter in (F.col("words"), F.col("words") - 1):
         half = F.floor(shorter / 2).cast("int")
         for side in (half, -half):
-            keys.append(F.xxhash64(F.call_function("substring_index", F.col("line"), F.lit(" "), side), shorter, F.signum(side)))
+            keys.append(F.xxhash64(F.call_function("substring_index", F.col("parted"), F.lit(" "), side), shorter, F.signum(side)))
     return F.array(*keys)
 
 
@@ -66,9 +77,9 @@ def near_partners(likely: DataFrame) -> DataFrame:
     """Places of lines that have an earlier line within one word.
 
     ``likely`` has one row per distinct line: ``first`` (where it occurs first),
-    ``line`` and ``words``.
+    ``parted`` and ``words``.
     """
-    words = likely.select("first", "words", F.posexplode(F.split("line", " ")).alias("at", "word"))
+    words = likely.select("first", "words", F.posexplode(F.split("parted", " ")).alias("at", "word"))
     line = Window.partitionBy("first").orderBy("at")
     before, after = line.rowsBetween(Window.unboundedPreceding, -1), line.rowsBetween(1, Window.unboundedFollowing)
     keys = []
@@ -96,7 +107,7 @@ def near_partners(likely: DataFrame) -> DataFrame:
     longer = shorter.groupBy(F.col("partner").alias("first")).agg(F.min("first").alias("partner"))
     pairs = [d.filter("partner < first").select("first", "partner") for d in (replaced, shorter, longer)]
     pairs = pairs[0].union(pairs[1]).union(pairs[2]).distinct()
-    texts = likely.select("first", F.split("line", " ").alias("a"))
+    texts = likely.select("first", F.split("parted", " ").alias("a"))
     both = pairs.join(texts, "first").join(texts.select(F.col("first").alias("partner"), F.col("a").alias("b")), "partner")
     return both.filter(within_one_word(F.col("a"), F.col("b"))).select("first").distinct()
 
@@ -122,13 +133,15 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     """Places ``doc_id``, ``version``, ``line_no`` of lines that repeat or nearly repeat an earlier one."""
     lines = split_lines(docs)
     digest = [F.xxhash64("line").alias("h0"), F.xxhash64("line", F.lit(1)).alias("h1")]
-    halves = F.when(F.col("words") >= least_words, _halves())
+    least = F.when(F.col("by_letter"), 2 * least_words).otherwise(least_words)
+    halves = F.when(F.col("words") >= least, _halves())
     places = materialise(lines.select("place", *digest, halves.alias("halves")))
     firsts = materialise(places.groupBy("h0", "h1", "halves").agg(F.min("place").alias("first")))
     halves = firsts.select("first", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("half")
     chosen = bounded_side(halves.join(shared, "half").select(F.col("first").alias("place")).distinct())
-    likely = lines.join(chosen.join_side(), "place").dropDuplicates(["place"]).withColumnRenamed("place", "first")
+    likely = lines.select("place", "parted", "words").join(chosen.join_side(), "place").dropDuplicates(["place"])
+    likely = likely.withColumnRenamed("place", "first")
     near = near_partners(materialise(likely))
     gone = firsts.join(near, "first").select("h0", "h1", F.lit(True).alias("near"))
     copies = places.join(firsts.select("h0", "h1", "first"), ["h0", "h1"]).join(gone, ["h0", "h1"], "left")

@@ -194,6 +194,15 @@ def test_lines_go_when_an_earlier_one_is_a_word_apart(spark, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_near_copies_of_lines_without_blanks_go(spark):
+    """Made-up lines: one letter replaced, one left out, two replaced, and a short one."""
+    line = "今天天气很好我们一起去公园散步吧朋友们"
+    texts = [line, line.replace("公", "花"), line.replace("很", ""), line.replace("公园", "学校"), "第一章", "第二章", line[:9] + " " + line[9:]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.n_dropped for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert found == {0: 0, 1: 1, 2: 1, 3: 0, 4: 0, 5: 0, 6: 1}
+
+
 def test_shards_are_even_and_keep_links(spark, empty):
     rows = [(i, str(i // 5 if i < 200 else i), "x") for i in range(803)] + [(900 + i, "hot", None) for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, link string, home string")
