@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from copresence.operators.overlap import merged_windows
+from copresence.operators.overlap import few_windows, merged_windows
 from copresence.operators.scan import Agg, prefix_scan
 from copresence.operators.sequences import timelines
 from copresence.operators.joins import flag_members, materialise, semi_join
@@ -165,9 +165,8 @@ def preview(df: DataFrame, order: list[str], n: int = 20) -> DataFrame:
 def mode_difference(trace: Trace) -> DataFrame:
     """People on exactly one of the strict and tolerant time-level lists.
 
-    Both lists read the visits, so these are stored first.
+    Both lists come from the same times by station and person, which are shuffled once.
     """
-    trace.counted_visits = materialise(trace.counted_visits)
     strict = trace.time_contacts(STRICT).select(PERSON, F.lit(True).alias("s"))
     tolerant = trace.time_contacts(TOLERANT).select(F.col(PERSON).alias("_p"), F.lit(True).alias("t"))
     both = strict.join(tolerant, strict[PERSON].eqNullSafe(tolerant["_p"]), "full_outer")
@@ -203,8 +202,22 @@ def numbered(df: DataFrame, column: str) -> DataFrame:
 def exposure_overlap_seconds(trace: Trace) -> DataFrame:
     """Per time-level contact and station: seconds of their visits inside exposure windows.
 
-    Time that several windows cover counts once.  The windows are merged, and a
-    running sum gives the covered seconds up to any time; a visit's share is the
+    Time that several windows cover counts once, so the windows are merged.  A few
+    merged windows are broadcast to the visits and their common seconds added up.
+    """
+    windows = materialise(merged_exposure_windows(trace))
+    if not few_windows(windows):
+        return overlap_seconds_sweep(trace, windows)
+    near = F.broadcast(windows.select(F.col(STATION).alias("_station"), "lo", "hi"))
+    met = F.col(STATION).eqNullSafe(F.col("_station")) & (F.col("lo") <= F.col("exit_ts")) & (F.col("hi") >= F.col("entry_ts"))
+    seconds = F.col("n") * (F.least("exit_ts", "hi") - F.greatest("entry_ts", "lo"))
+    return trace.counted_visits.join(near, met).groupBy(STATION, PERSON).agg(F.sum(seconds).cast("bigint").alias("overlap_seconds"))
+
+
+def overlap_seconds_sweep(trace: Trace, windows: DataFrame) -> DataFrame:
+    """:func:`exposure_overlap_seconds` for any number of merged windows.
+
+    A running sum gives the covered seconds up to any time; a visit's share is the
     difference between its exit and its entry.  Visits never meet windows pairwise.
     """
     visits = trace.counted_overlapping_visits(STRICT)
@@ -213,7 +226,7 @@ def exposure_overlap_seconds(trace: Trace) -> DataFrame:
         F.struct(F.col("entry_ts").alias("t"), (-F.col("n")).cast("bigint").alias("weight")),
     )
     ends = materialise(visits.select(STATION, PERSON, F.inline(ends)).groupBy(STATION, PERSON, "t").agg(F.sum("weight").alias("weight")))
-    windows = merged_exposure_windows(trace).select(STATION, F.col("lo").alias("t"), (F.col("hi") - F.col("lo")).alias("length"), "hi")
+    windows = windows.select(STATION, F.col("lo").alias("t"), (F.col("hi") - F.col("lo")).alias("length"), "hi")
     points = windows.unionByName(ends.select(STATION, "t").distinct(), allowMissingColumns=True)
     points = points.groupBy(STATION, "t").agg(F.sum("length").alias("length"), F.max("hi").alias("hi"))
     swept = prefix_scan(points, [STATION], "t", [Agg("begun", "sum", "length"), Agg("reached", "max", "hi")])
