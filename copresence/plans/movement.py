@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from copresence.operators.joins import materialise
 from copresence.operators.pairing import counted_visits
-from copresence.operators.scan import Agg, expand_counts, prefix_scan
+from copresence.operators.scan import expand_counts
 from copresence.schema import ENTER, EXIT, PERSON, STATION
 
 #: Rank error of the travel-time quantiles is at most one in so many.
@@ -20,38 +19,32 @@ def phones_in_two_places(log: DataFrame) -> DataFrame:
     The visits that overlap a given one are those that start before its end, less those
     that end by its start.  Both numbers are running sums over the person's times, and
     so are those of the same station alone; where they differ, another station is
-    involved.  No two visits are compared.  Null stations and people take no part.
+    involved.  No two visits are compared, and all sums run where the person's rows
+    were brought together once.  Null stations and people take no part.
     """
     log = log.filter(F.col(STATION).isNotNull() & F.col(PERSON).isNotNull())
-    visits = materialise(counted_visits(log))
-    instant = F.col("entry_ts") == F.col("exit_ts")
     count, none = F.col("n"), F.lit(0).cast("bigint")
+    instant = F.col("entry_ts") == F.col("exit_ts")
+
+    def point(t: str, started: Column, ended: Column, instants: Column) -> Column:
+        return F.struct(F.col(t).alias("t"), started.alias("started"), ended.alias("ended"), instants.alias("instants"))
+
+    ends = F.array(point("entry_ts", count, none, F.when(instant, count).otherwise(0)), point("exit_ts", none, count, none))
+    points = counted_visits(log, [PERSON]).select("*", F.inline(ends))
+
+    def share(*keys: str) -> Column:
+        """What an end of a visit adds to the number of visits that overlap it."""
+        times = Window.partitionBy(*keys).orderBy("t")
+        earlier = times.rangeBetween(Window.unboundedPreceding, -1)
+        upto = times.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        now = times.rangeBetween(Window.currentRow, Window.currentRow)
+        # An instant that coincides with another one does not come after it.
+        coinciding = F.when(instant, F.sum("instants").over(now)).otherwise(0)
+        return F.when(F.col("ended") > 0, F.coalesce(F.sum("started").over(earlier), none)).otherwise(coinciding - F.sum("ended").over(upto))
 
-    def point(t: str, started: Column, ended: Column, passed: Column) -> Column:
-        return F.struct(F.col(t).alias("t"), started.alias("started"), ended.alias("ended"), passed.alias("passed"))
-
-    ends = F.array(
-        point("entry_ts", count, none, none),
-        point("exit_ts", none, F.when(instant, 0).otherwise(count), F.when(instant, count).otherwise(0)),
-    )
-    sums = [F.sum(c).alias(c) for c in ("started", "ended", "passed")]
-    points = visits.select(PERSON, STATION, F.inline(ends)).groupBy(PERSON, STATION, "t").agg(*sums)
-    for name, keys in (("all", [PERSON]), ("own", [PERSON, STATION])):
-        scans = [
-            Agg(f"{name}_started", "sum", "started", inclusive=False),
-            Agg(f"{name}_ended", "sum", "ended"),
-            Agg(f"{name}_passed", "sum", "passed"),
-            # An instant that coincides with another one does not come before it.
-            Agg(f"{name}_passed_before", "sum", "passed", inclusive=False),
-        ]
-        points = prefix_scan(points, keys, "t", scans)
-    elsewhere = {c: F.col(f"all_{c}") - F.col(f"own_{c}") for c in ("started", "ended", "passed", "passed_before")}
-    points = materialise(points.select(PERSON, STATION, "t", *[v.alias(c) for c, v in elsewhere.items()]))
-    starts = points.select(PERSON, STATION, F.col("t").alias("exit_ts"), "started")
-    stops = points.select(PERSON, STATION, F.col("t").alias("entry_ts"), "ended", "passed", "passed_before")
-    met = visits.join(starts, [PERSON, STATION, "exit_ts"]).join(stops, [PERSON, STATION, "entry_ts"])
-    over = F.col("ended") + F.when(instant, F.col("passed_before")).otherwise(F.col("passed"))
-    return expand_counts(met.filter(F.col("started") > over).select(STATION, PERSON, "entry_ts", "exit_ts", "n"), "n")
+    points = points.withColumn("own", share(PERSON, STATION)).withColumn("all", share(PERSON))
+    met = points.groupBy(STATION, PERSON, "entry_ts", "exit_ts", "n").agg(F.sum(F.col("all") - F.col("own")).alias("elsewhere"))
+    return expand_counts(met.filter("elsewhere > 0").drop("elsewhere"), "n")
 
 
 def moves(log: DataFrame) -> DataFrame:
@@ -65,9 +58,9 @@ def moves(log: DataFrame) -> DataFrame:
     def stations(kind: int) -> Column:
         return F.collect_set(F.when(F.col("kind") == kind, F.col(STATION)))
 
-    times = known.groupBy(PERSON, "ts").agg(stations(ENTER).alias("entered"), stations(EXIT).alias("left"))
-    times = times.withColumn("now", F.struct("ts", "left"))
-    scanned = prefix_scan(times, [PERSON], "ts", [Agg("before", "last", "now", inclusive=False)])
+    times = known.repartition(PERSON).groupBy(PERSON, "ts").agg(stations(ENTER).alias("entered"), stations(EXIT).alias("left"))
+    before = F.lag(F.struct("ts", "left")).over(Window.partitionBy(PERSON).orderBy("ts"))
+    scanned = times.withColumn("before", before)
     pairs = scanned.select("before", "ts", F.explode("entered").alias("to_station"))
     pairs = pairs.select(F.explode("before.left").alias("from_station"), "to_station", (F.col("ts") - F.col("before.ts")).alias("seconds"))
     return pairs.filter("from_station <> to_station")

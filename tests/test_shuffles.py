@@ -6,6 +6,7 @@ import pytest
 
 from copresence.operators.overlap import overlapping
 from copresence.operators.pairing import counted_visits, counted_windows
+from copresence.plans.movement import moves, phones_in_two_places
 from copresence.schema import PRESENCE_LOG
 
 
@@ -24,6 +25,11 @@ def test_visits_and_own_windows_take_one_shuffle(log):
     assert shuffles(counted_windows(log, keys=["station_id", "person_id"])) == 1
 
 
+def test_movements_take_one_shuffle(log):
+    assert shuffles(phones_in_two_places(log)) == 1
+    assert shuffles(moves(log)) == 1
+
+
 def test_windows_that_run_into_each_other_do_not_shuffle_visits(spark, log):
     # 600 windows of one station, more than may meet a visit one by one, cover one stretch of time.
     windows = spark.range(600).selectExpr("'H' AS station_id", "id AS lo", "id + 5 AS hi")
