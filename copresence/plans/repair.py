@@ -2,69 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from copresence.operators.joins import materialise
-from copresence.operators.scan import Agg, prefix_scan
 from copresence.plans.cleaning import is_valid
 from copresence.schema import ENTER, EXIT, PERSON, STATION
 
-STAY = [STATION, PERSON, "entry_ts", "exit_ts", "entry_lost", "exit_lost"]
-
-
-def _stay(entry: Column | None, exit_: Column | None) -> Column:
-    """A stay whose missing end, if any, is still unknown."""
-    unknown = F.lit(None).cast("bigint")
+def _stay(entry: Column, exit_: Column, lost: str | None = None) -> Column:
     return F.struct(
-        (unknown if entry is None else entry).alias("entry_ts"),
-        (unknown if exit_ is None else exit_).alias("exit_ts"),
-        F.lit(entry is None).alias("entry_lost"),
-        F.lit(exit_ is None).alias("exit_lost"),
+        entry.alias("entry_ts"), exit_.alias("exit_ts"), F.lit(lost == "entry").alias("entry_lost"), F.lit(lost == "exit").alias("exit_lost")
     )
 
 
 def found_stays(times: DataFrame) -> DataFrame:
-    """Stays of every person at every station; lost times are null.
+    """Stays of every person at every station, lost times filled in.
 
     ``times`` has one row per station, person and time, with ``only``: the kind
     logged then, or null for an enter and an exit at once.  Such a pair leaves
     things as they were: a person inside leaves and enters again, one outside
     enters and leaves.  So the last time with a single kind tells whether the
     person was inside, and every time ends at most one stay.
+
+    A lost exit becomes the person's next time at any station, a lost enter their
+    last one before; null if there is none.  Each person's rows should be in one
+    partition, since they are ordered both as a whole and by station.
     """
-    before = [Agg("last", "last", "only", inclusive=False), Agg("previous", "last", "ts", inclusive=False)]
-    scanned = prefix_scan(times, [STATION, PERSON], "ts", before)
-    inside = F.coalesce(F.col("last") == ENTER, F.lit(False))
-    now, previous = F.col("ts"), F.col("previous")
+    now = F.col("ts")
+    anywhere = Window.partitionBy(PERSON)
+    # Times run backwards for the next one, so that it lies in a growing frame too.
+    earlier = F.max("ts").over(anywhere.orderBy("ts").rangeBetween(Window.unboundedPreceding, -1))
+    later = F.min("ts").over(anywhere.orderBy("back").rangeBetween(Window.unboundedPreceding, -1))
+    known = times.withColumn("back", -now).withColumn("later", later).withColumn("earlier", earlier)
+
+    here = Window.partitionBy(PERSON, STATION).orderBy("ts")
+    last = F.last("only", ignorenulls=True)
+    scanned = known.withColumns({
+        "previous": F.lag(F.struct("ts", "later")).over(here),
+        "before": last.over(here.rowsBetween(Window.unboundedPreceding, -1)),
+        "after": last.over(here.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "final": F.lead("ts").over(here).isNull(),
+    })
+    inside = F.coalesce(F.col("before") == ENTER, F.lit(False))
+    entered = F.col("previous.ts")
     ended = (
-        F.when(inside & (F.col("only") == ENTER), _stay(previous, None))
-        .when(inside, _stay(previous, now))
+        F.when(inside & (F.col("only") == ENTER), _stay(entered, F.col("previous.later"), "exit"))
+        .when(inside, _stay(entered, now))
         .when(F.col("only").isNull(), _stay(now, now))
-        .when(F.col("only") == EXIT, _stay(None, now))
-    )
-    closed = scanned.select(STATION, PERSON, ended.alias("stay")).filter("stay IS NOT NULL")
-    single = F.when(F.col("only").isNotNull(), F.col("ts"))
-    final = times.groupBy(STATION, PERSON).agg(F.max("ts").alias("ts"), F.max_by("only", single).alias("last"))
-    still_inside = final.filter(F.col("last") == ENTER).select(STATION, PERSON, _stay(now, None).alias("stay"))
-    return closed.unionByName(still_inside).select(STATION, PERSON, "stay.*")
-
-
-def fill_lost(stays: DataFrame, times: DataFrame) -> DataFrame:
-    """Fill a lost exit with the person's next time at any station, and a lost enter
-    with their last one before; null if there is none."""
-    steps = prefix_scan(times.select(PERSON, "ts").distinct(), [PERSON], "ts", [Agg("before", "last", "ts", inclusive=False)])
-    known, fill = F.col("ts"), F.col("before")
-    sides = F.array(
-        F.struct(known.alias("known"), F.lit(True).alias("entry_lost"), fill.alias("fill")),
-        F.struct(fill.alias("known"), F.lit(False).alias("entry_lost"), known.alias("fill")),
+        .when(F.col("only") == EXIT, _stay(F.col("earlier"), now, "entry"))
     )
-    fills = steps.filter("before IS NOT NULL").select(PERSON, F.inline(sides))
-    lost = stays.filter("entry_lost OR exit_lost").withColumn("known", F.coalesce("entry_ts", "exit_ts"))
-    filled = lost.join(fills, [PERSON, "known", "entry_lost"], "left")
-    filled = filled.withColumns({"entry_ts": F.coalesce("entry_ts", "fill"), "exit_ts": F.coalesce("exit_ts", "fill")})
-    # Here both are known, or the person has no other time on the side of the lost one.
-    return stays.filter("NOT (entry_lost OR exit_lost)").select(*STAY).unionByName(filled.select(*STAY))
+    still_inside = F.when(F.col("final") & (F.col("after") == ENTER), _stay(now, F.col("later"), "exit"))
+    stays = F.filter(F.array(ended, still_inside), lambda stay: stay.isNotNull())
+    return scanned.select(STATION, PERSON, F.inline(stays))
 
 
 def repair_log(log: DataFrame, out: str) -> DataFrame:
@@ -77,8 +65,8 @@ def repair_log(log: DataFrame, out: str) -> DataFrame:
     one exit for every stay with both times, on which visits pair exactly as the stays.
     """
     kind = F.when(F.min("kind") == F.max("kind"), F.min("kind"))
-    times = materialise(log.filter(is_valid()).groupBy(STATION, PERSON, "ts").agg(kind.alias("only")))
-    fill_lost(materialise(found_stays(times)), times).write.parquet(f"{out}/stays")
+    valid = log.filter(is_valid()).select(STATION, PERSON, "ts", "kind").repartition(PERSON)
+    found_stays(valid.groupBy(STATION, PERSON, "ts").agg(kind.alias("only"))).write.parquet(f"{out}/stays")
     stays = log.sparkSession.read.parquet(f"{out}/stays")
     ends = F.array(*[F.struct(F.col(t).alias("ts"), F.lit(k).alias("kind")) for t, k in (("entry_ts", ENTER), ("exit_ts", EXIT))])
     events = stays.filter("entry_ts IS NOT NULL AND exit_ts IS NOT NULL").select(STATION, PERSON, F.inline(ends))

@@ -1,5 +1,6 @@
 """How often the log is shuffled: once wherever rows of one phone are ordered."""
 
+import os
 import re
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from copresence.operators.overlap import overlapping
 from copresence.operators.pairing import counted_visits, counted_windows
 from copresence.plans.movement import moves, phones_in_two_places
+from copresence.plans.repair import repair_log
 from copresence.schema import PRESENCE_LOG
 
 
@@ -34,3 +36,11 @@ def test_windows_that_run_into_each_other_do_not_shuffle_visits(spark, log):
     # 600 windows of one station, more than may meet a visit one by one, cover one stretch of time.
     windows = spark.range(600).selectExpr("'H' AS station_id", "id AS lo", "id + 5 AS hi")
     assert shuffles(overlapping(counted_visits(log), windows)) == 1
+
+
+def test_repair_stores_no_table_on_the_way(spark, scratch):
+    before = set(os.listdir(spark.sparkContext.getCheckpointDir().removeprefix("file:")))
+    lost = spark.createDataFrame([("H", 1, 1, "a"), ("S", 5, 1, "a"), ("S", 9, 2, "a"), ("H", 12, 2, "a")], PRESENCE_LOG)
+    found = {tuple(r) for r in repair_log(lost, f"{scratch}/out").collect()}
+    assert set(os.listdir(spark.sparkContext.getCheckpointDir().removeprefix("file:"))) == before
+    assert found == {("H", "a", 1, 12, False, False), ("S", "a", 5, 9, False, False)}
