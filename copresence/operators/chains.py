@@ -8,10 +8,11 @@ everyone at their ends.
 Each round extends all chains by one exposure.  What a round needs of a chain is only
 when its last person was exposed, and an earlier time is never worse, so each person
 has one time that can only fall.  A round looks at people whose time fell in the round
-before, and pools their windows by station: for a visit, the first time that a window
-covers it is the later of its entry and the smallest start among the windows that end
-at or after the entry.  That is one running minimum over the station's times, not a
-comparison of visits with windows.  The rounds end when no time falls.
+before, and merges their windows by station.  Few merged windows are broadcast, so that
+the visits stay where they are.  Otherwise, the first time that a window covers a visit
+is the later of its entry and the smallest start among the windows that end at or after
+the entry: one running minimum over the station's times.  The rounds end when no time
+falls, and each deletes the tables that only it needed.
 """
 
 from __future__ import annotations
@@ -21,9 +22,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from copresence.operators.joins import materialise
+from copresence.operators.joins import materialise, temporary_tables
+from copresence.operators.overlap import few_windows, merged_windows
 from copresence.operators.scan import Agg, prefix_scan
 from copresence.schema import PERSON, STATION
+from copresence.session import work_folder
 
 #: The exposure time of people whom chains start from: before any other.
 ALWAYS = -(2**62)
@@ -36,6 +39,12 @@ def first_covered(visits: DataFrame, windows: DataFrame) -> DataFrame:
     ``windows`` has ``station_id``, ``lo`` and ``hi``; stations are not null.
     Returns ``person_id`` and ``ts`` for visits with such a time.
     """
+    windows = materialise(merged_windows(windows))
+    if few_windows(windows):
+        near = F.broadcast(windows.select(STATION, "lo", "hi"))
+        met = visits.join(near, STATION).filter("lo <= exit_ts AND hi >= entry_ts")
+        # A later window of the same visit only gives a later time.
+        return met.select(PERSON, F.greatest("entry_ts", "lo").alias("ts"))
     spans = windows.groupBy(STATION).agg(F.min("lo").alias("first_lo"), F.max("hi").alias("last_hi"))
     near = visits.join(spans, STATION).filter("exit_ts >= first_lo AND entry_ts <= last_hi").drop("first_lo", "last_hi")
     # Times run backwards, so that "at or after the entry" becomes a prefix.
@@ -61,14 +70,17 @@ def earliest_exposures(visits: DataFrame, windows: DataFrame, starts: DataFrame)
     fell = materialise(starts.select(PERSON, F.lit(ALWAYS).alias("ts"), F.lit(None).cast("bigint").alias("old_ts"), F.lit(0).alias("generation")))
     rounds = [fell]
     while True:
-        # Windows that began to count in an earlier round have done their work
-        # from the old time on.
-        active = windows.join(fell, PERSON).filter("hi >= ts AND (old_ts IS NULL OR lo < old_ts)")
-        active = active.select(STATION, F.greatest("lo", "ts").alias("lo"), "hi")
-        found = first_covered(visits, materialise(active)).groupBy(PERSON).agg(F.min("ts").alias("ts"))
-        known = reduce(DataFrame.union, rounds).groupBy(PERSON).agg(F.min("ts").alias("old_ts"))
-        fell = found.join(known, PERSON, "left").filter("old_ts IS NULL OR ts < old_ts")
-        fell = materialise(fell.select(PERSON, "ts", "old_ts", F.lit(len(rounds)).alias("generation")))
+        path = work_folder(visits.sparkSession, "round")
+        with temporary_tables():
+            # Windows that began to count in an earlier round have done their work
+            # from the old time on.
+            active = windows.join(fell, PERSON).filter("hi >= ts AND (old_ts IS NULL OR lo < old_ts)")
+            active = active.select(STATION, F.greatest("lo", "ts").alias("lo"), "hi")
+            found = first_covered(visits, active).groupBy(PERSON).agg(F.min("ts").alias("ts"))
+            known = reduce(DataFrame.union, rounds).groupBy(PERSON).agg(F.min("ts").alias("old_ts"))
+            fell = found.join(known, PERSON, "left").filter("old_ts IS NULL OR ts < old_ts")
+            fell.select(PERSON, "ts", "old_ts", F.lit(len(rounds)).alias("generation")).write.parquet(path)
+        fell = visits.sparkSession.read.parquet(path)
         if fell.isEmpty():
             break
         rounds.append(fell)
