@@ -1,14 +1,18 @@
 """Derived logs: lost events repaired, phones replaced by pseudonyms, nightly lists."""
 
 import random
+from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from copresence.operators.pairing import counted_visits
 from copresence.plans import nightly, pseudonyms, repair
 from copresence.plans.tracing import station_contacts, time_contacts
 from copresence.schema import PRESENCE_FEED, PRESENCE_LOG
+from copresence.session import BROADCAST_MAX_ROWS_CONF
 from tests.cases import frames
+from tests.model import contact_lists
 
 
 def plain_stays(rows):
@@ -88,3 +92,32 @@ def test_nights_notify_once_and_clear_people(spark, scratch):
         sent = spark.read.parquet(f"{scratch}/nights/notifications")
         assert sorted((str(r.person_id), r.night.day) for r in sent.collect()) == [("None", 3), ("cleared", 1), ("early", 1), ("sick", 1)]
     assert nightly.run_nights(feed.limit(0), watchlist, f"{scratch}/none").count() == 0
+
+
+@pytest.mark.parametrize("broadcast_rows", ["1000000", "0"])
+def test_nights_traced_together_equal_nights_traced_alone(spark, scratch, monkeypatch, broadcast_rows):
+    """A made-up feed with late rows, repeats and nulls; the log is traced once for all nights."""
+    rng, day = random.Random(5), 86_400
+    stays = [(rng.choice(["a", "b", "c", None]), rng.randrange(3 * day), f"p{rng.randrange(20)}") for _ in range(130)]
+    rows = [(station, ts + stay, kind, person) for station, ts, person in stays for kind, stay in ((1, 0), (2, 3600))]
+    rows = [(*r, r[1] + rng.choice([0, 0, 60, day, 2 * day])) for r in rows + rows[:20] + [("a", 5, 1, None), ("a", 4 * day, 2, None)]]
+    feed = spark.createDataFrame(rows, PRESENCE_FEED)
+    watchlist = spark.createDataFrame([("p1",), ("p2",)], "person_id string")
+    calls, together = [], nightly.run_together
+    monkeypatch.setattr(nightly, "run_together", lambda *args: calls.append(args) or together(*args))
+    spark.conf.set(BROADCAST_MAX_ROWS_CONF, broadcast_rows)
+    try:
+        nightly.run_nights(feed, watchlist, f"{scratch}/nights")
+    finally:
+        spark.conf.unset(BROADCAST_MAX_ROWS_CONF)
+    assert len(calls) == 1
+    stored = [tuple(r) for r in spark.read.parquet(f"{scratch}/nights/people").select("night", "person_id", "notified_day", "still_listed").collect()]
+    first, want = {}, []
+    for night in sorted({r[4] // day for r in rows}):
+        listed = contact_lists([r[:4] for r in rows if r[4] // day <= night], ["p1", "p2"])[1]
+        first = {p: night for p in listed} | first
+        want += [(night, p, n, p in listed) for p, n in first.items()]
+    epoch = date(1970, 1, 1)
+    got = [((n - epoch).days, p, (d - epoch).days, s) for n, p, d, s in stored]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+    assert not all(r[3] for r in got)
