@@ -9,8 +9,8 @@ import pyarrow as pa
 
 SHINGLE_WORDS = 5
 
-#: Bytes of text that are hashed together.
-CHUNK_BYTES = 4_000_000
+#: Bytes of text that are hashed together: the arrays for them take some thirty times as much.
+CHUNK_BYTES = 1_000_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 

@@ -5,14 +5,17 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from copresence.llm import exact_dedup, jaccard, line_dedup, packing, pii, sharding, tokens
+from copresence.llm.shingles import chunks
 
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -335,3 +338,14 @@ def test_rows_that_share_an_id_keep_their_own_lines(spark):
     kept = [line for r in found.collect() if r.doc_id in (1, 2) for line in r.text.split("\n")]
     assert sorted(kept) == ["aaa", "bbb", "ccc", "ddd"]
     assert sorted(r.text for r in found.collect() if r.doc_id not in (1, 2)) == ["", "", "aaa"]
+
+
+def test_shingles_of_many_texts_take_little_memory():
+    texts = [" ".join(f"w{i * j % 997}" for j in range(500)) for i in range(3000)]
+    batch = pa.record_batch([pa.array(range(len(texts)), pa.int64()), pa.array(texts)], names=["doc_id", "text"])
+    tracemalloc.start()
+    found = sum(len(ids) for ids, _ in chunks(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == len(texts)
+    assert peak < 60_000_000
