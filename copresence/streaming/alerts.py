@@ -4,25 +4,19 @@ The clock is the latest time at which any row was received.  An enter is due whe
 the clock has passed its deadline: twelve hours to leave and two more for late
 delivery.  If no exit that answers it was received by then, it raises an alert, once.
 
-Each person has a small state: enters that wait for an exit, and exits that a late
-enter may still need.  A watermark on the time of receipt drives the
-clock, and expired state is dropped with it.  The state lies in the stream's
-checkpoint, so a stopped stream goes on where it ended.
+What can still matter is stored after each batch: enters that wait for an exit, exits
+that a late enter may still need, and the clock.  So a batch reads its own rows and the
+last hours' events, whatever the length of the feed, and a stopped stream goes on where
+it ended.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
-from collections import defaultdict
-from collections.abc import Iterator
-from itertools import chain
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from copresence.operators.joins import delete_folder, materialise, temporary_tables
 from copresence.schema import ENTER, EXIT, PERSON, PRESENCE_FEED, STATION
 
 #: Seconds within which a phone should leave, and the same with time for late delivery.
@@ -31,9 +25,6 @@ DEADLINE_SECONDS = STAY_SECONDS + 2 * 3600
 
 ALERTS = f"{STATION} string, {PERSON} string, entry_ts bigint"
 
-#: Events that can still matter, as lists of equal length.
-_STATE = "stations array<string>, times array<bigint>, kinds array<int>, received array<bigint>"
-
 #: The alerts of a whole stored feed, in plain SQL.
 REFERENCE_SQL = """
 SELECT DISTINCT e.station_id, e.person_id, e.ts AS entry_ts
@@ -48,41 +39,6 @@ WHERE e.kind = 1 AND e.station_id IS NOT NULL AND e.person_id IS NOT NULL
 """
 
 
-def _answered(enter: int, exits: dict[int, int], times: list[int]) -> bool:
-    """Whether an exit came in time; ``exits`` maps the sorted ``times`` to first receipts."""
-    near = times[bisect_left(times, enter) : bisect_right(times, enter + STAY_SECONDS)]
-    return any(exits[t] <= enter + DEADLINE_SECONDS for t in near)
-
-
-def _follow(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in new rows of one person, and raise what is due."""
-    enters: dict[str, set[int]] = defaultdict(set)
-    exits: dict[str, dict[int, int]] = defaultdict(dict)
-    known = zip(*state.get, strict=True) if state.exists else ()
-    columns = ([rows[c].tolist() for c in (STATION, "ts", "kind", "received_ts")] for rows in batches)
-    for station, ts, kind, received in chain(known, *(zip(*c, strict=True) for c in columns)):
-        if kind == ENTER:
-            enters[station].add(ts)
-        else:
-            exits[station][ts] = min(received, exits[station].get(ts, received))
-    # The watermark is a second behind the clock: what it has reached, the clock has passed.
-    reached = state.getCurrentWatermarkMs() // 1000 - DEADLINE_SECONDS
-    due, kept = [], []
-    for station, waiting in enters.items():
-        times = sorted(exits[station])
-        for ts in waiting:
-            if not _answered(ts, exits[station], times):
-                (due if ts <= reached else kept).append((station, ts, ENTER, 0))
-    kept += [(station, ts, EXIT, at) for station, found in exits.items() for ts, at in found.items() if ts > reached]
-    if kept:
-        state.update(tuple(map(list, zip(*kept, strict=True))))
-        state.setTimeoutTimestamp((min(ts for _, ts, _, _ in kept) + DEADLINE_SECONDS) * 1000 - 1)
-    elif state.exists:
-        state.remove()
-    if due:
-        yield pd.DataFrame({STATION: [d[0] for d in due], PERSON: key[0], "entry_ts": [d[1] for d in due]})
-
-
 def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A live feed arriving as Parquet files under ``path`` (a folder or glob), in order of receipt."""
     reader = spark.readStream.schema(PRESENCE_FEED)
@@ -91,23 +47,72 @@ def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None
     return reader.parquet(path)
 
 
-def open_stay_alerts(feed: DataFrame) -> DataFrame:
-    """``station_id``, ``person_id`` and ``entry_ts`` of each stay that is open too long.
+def open_events(rows: DataFrame, clock: int) -> DataFrame:
+    """Enters without an exit in time, and exits that an enter received after ``clock`` may need.
 
-    ``feed`` is a stream in order of ``received_ts``.  Rows without station, person or
-    time only move the clock; rows received after their deadline change nothing else.
+    Rows without station, person or time are left out, and so are those received after
+    their deadline.  Repeated events become one, received when the first of them was.
     """
-    timed = feed.withColumn("received", F.timestamp_seconds("received_ts")).withWatermark("received", "1 second")
     known = F.col(STATION).isNotNull() & F.col(PERSON).isNotNull() & F.col("kind").isin(ENTER, EXIT)
     known &= F.col("received_ts") <= F.col("ts") + DEADLINE_SECONDS
-    # Comparing with the watermark's own column keeps the filter from moving in front
-    # of the watermark, where the rows left out could not move the clock.
-    useful = timed.filter(F.when(known, F.col("received")) >= F.timestamp_seconds("received_ts"))
-    return useful.groupBy(PERSON).applyInPandasWithState(_follow, ALERTS, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    events = rows.filter(known).repartition(STATION, PERSON).groupBy(STATION, PERSON, "ts", "kind").agg(F.min("received_ts").alias("received_ts"))
+    # Time is cut into spans as long as a stay.  A stay reaches from its enter to the end of
+    # one span and from there into the next, so two running minima find the first receipt
+    # of its exits, however many events a phone has.
+    exit_received = F.when(F.col("kind") == EXIT, F.col("received_ts"))
+    own = F.struct(F.col("ts").alias("t"), exit_received.alias("left"), F.lit(False).alias("latest"))
+    latest = F.struct((F.col("ts") + STAY_SECONDS).alias("t"), F.lit(None).cast("bigint").alias("left"), F.lit(True).alias("latest"))
+    points = events.select("*", F.inline(F.when(F.col("kind") == ENTER, F.array(own, latest)).otherwise(F.array(own))))
+    span = Window.partitionBy(STATION, PERSON, "span").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    points = points.withColumn("span", F.floor(F.col("t") / STAY_SECONDS))
+    points = points.withColumns({"before": F.min("left").over(span.orderBy("t")), "after": F.min("left").over(span.orderBy(F.desc("t")))})
+    first = F.min(F.when(F.col("latest"), F.col("before")).otherwise(F.col("after")))
+    events = points.groupBy(STATION, PERSON, "ts", "kind", "received_ts").agg(first.alias("left"))
+    answered = F.coalesce(F.col("left") <= F.col("ts") + DEADLINE_SECONDS, F.lit(False))
+    needed = F.when(F.col("kind") == ENTER, ~F.col("answered")).otherwise(F.col("ts") + DEADLINE_SECONDS >= clock)
+    return events.withColumn("answered", answered).filter(needed).select(*PRESENCE_FEED.names)
+
+
+class OpenStayUpdater:
+    """``foreachBatch`` function that appends alerts to ``output`` and keeps open events under ``state``.
+
+    Each batch reads the events that the one before it left.  An alert that is already
+    stored is not raised again, so a batch can run twice.
+    """
+
+    def __init__(self, output: str, state: str):
+        self.output = output
+        self.state = state.rstrip("/")
+        self.stored: set[int] = set()
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select(*PRESENCE_FEED.names)
+        if batch_id:
+            rows = rows.unionByName(spark.read.schema(PRESENCE_FEED).parquet(f"{self.state}/{batch_id - 1}"))
+        clock = rows.agg(F.max("received_ts")).first()[0] or 0
+        with temporary_tables():
+            events = materialise(open_events(rows, clock))
+            due = (F.col("kind") == ENTER) & (F.col("ts") + DEADLINE_SECONDS < clock)
+            raised = spark.read.schema(ALERTS).parquet(self.output)
+            alerts = events.filter(due).select(STATION, PERSON, F.col("ts").alias("entry_ts"))
+            alerts.join(raised, [STATION, PERSON, "entry_ts"], "left_anti").write.mode("append").parquet(self.output)
+            time = spark.createDataFrame([(None, None, None, None, clock)], PRESENCE_FEED)
+            events.filter(~due).unionByName(time).write.mode("overwrite").parquet(f"{self.state}/{batch_id}")
+        # Running this batch again reads what the one before it left, and nothing older.
+        for old in [n for n in self.stored if n < batch_id - 1]:
+            delete_folder(spark, f"{self.state}/{old}")
+            self.stored.remove(old)
+        self.stored.add(batch_id)
 
 
 def open_stay_alerts_stream(feed: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append each alert once to a Parquet table at ``output``."""
-    writer = open_stay_alerts(feed).writeStream.option("checkpointLocation", checkpoint)
+    """Append each stay that is open too long once to a Parquet table at ``output``.
+
+    ``feed`` is a stream in order of ``received_ts``.  Rows without station, person or
+    time only move the clock; rows received after their deadline change nothing else.
+    """
+    feed.sparkSession.createDataFrame([], ALERTS).write.mode("append").parquet(output)
+    writer = feed.writeStream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.format("parquet").outputMode("append").start(output)
+    return writer.foreachBatch(OpenStayUpdater(output, f"{checkpoint.rstrip('/')}/open-events")).start()

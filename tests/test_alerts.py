@@ -62,6 +62,25 @@ def test_each_alert_is_raised_once_over_batches_and_a_restart(spark, scratch):
     assert len(early) < len(found)
 
 
+def test_a_repeated_batch_raises_nothing_twice_and_old_events_are_forgotten(spark, scratch):
+    feed = random_feed(2)
+    spark.createDataFrame([], alerts.ALERTS).write.parquet(f"{scratch}/out")
+    update = alerts.OpenStayUpdater(f"{scratch}/out", f"{scratch}/state")
+    for number, rows in enumerate((feed[:300], feed[300:])):
+        for _ in range(2):
+            update(spark.createDataFrame(rows, PRESENCE_FEED), number)
+    found = spark.read.schema(alerts.ALERTS).parquet(f"{scratch}/out").collect()
+    assert sorted(map(tuple, found)) == sql_alerts(spark, feed)
+    clock = max(r[4] for r in feed)
+    kept = spark.read.schema(PRESENCE_FEED).parquet(f"{scratch}/state/1").collect()
+    assert all(r.ts is None or r.ts + alerts.DEADLINE_SECONDS >= clock for r in kept)
+
+
+def test_alerts_need_no_python_in_tasks(spark):
+    plan = alerts.open_events(spark.createDataFrame([], PRESENCE_FEED), 0)._jdf.queryExecution().toString()
+    assert "Python" not in plan and "InPandas" not in plan
+
+
 @pytest.mark.parametrize(("clock", "raised"), [(24 * HOUR, 0), (24 * HOUR + 1, 1)])
 def test_any_row_moves_the_clock(spark, scratch, clock, raised):
     deliver(spark, [("A", 10 * HOUR, 1, "x", 10 * HOUR), (None, None, None, None, clock)], f"{scratch}/feed", 1000)
