@@ -12,7 +12,9 @@ places.  Only people who agree in a whole band of these are compared, exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from copresence.operators.joins import materialise
@@ -27,20 +29,44 @@ BAND_HASHES = 4
 
 
 def traces(log: DataFrame) -> DataFrame:
-    """``person_id``, ``station_id`` and ``hour`` (since 1970), once each; nulls are left out."""
-    known = log.select(PERSON, STATION, F.floor(F.col("ts") / HOUR_SECONDS).alias("hour"))
-    return known.dropna().distinct()
+    """``person_id`` and the set of their ``places``: hour since 1970 and station; nulls are left out."""
+    known = log.select(PERSON, STATION, F.floor(F.col("ts") / HOUR_SECONDS).alias("hour")).dropna()
+    return known.groupBy(PERSON).agg(F.collect_set(F.concat_ws(":", "hour", STATION)).alias("places"))
 
 
-def likely_companions(seen: DataFrame) -> DataFrame:
-    """Pairs ``person_a`` < ``person_b`` who agree in a band; ``seen`` are traces.
+def stations(places: str) -> Column:
+    """The different stations of an array of places."""
+    return F.array_distinct(F.transform(places, lambda p: F.split(p, ":", 2)[1]))
 
-    Nobody seen at a single station only takes part.
+
+def band_keys(places: str) -> Column:
+    """One number for each band of a trace's signature."""
+    factors = np.random.default_rng(1).integers(0, 1 << 63, BANDS * BAND_HASHES, np.uint64) | np.uint64(1)
+
+    @F.pandas_udf("array<bigint>")
+    def keys(hashes: pd.Series) -> pd.Series:
+        flat = np.concatenate(hashes.to_list()).view(np.uint64)
+        starts = np.cumsum([0, *map(len, hashes)])[:-1]
+        bands = np.zeros((len(hashes), BANDS), np.uint64)
+        for i, factor in enumerate(factors):
+            bands[:, i // BAND_HASHES] += np.minimum.reduceat(flat * factor, starts) * factors[i % BAND_HASHES]
+        return pd.Series(list(bands.view(np.int64)))
+
+    return keys(F.transform(places, lambda p: F.xxhash64(p)))
+
+
+def signed_traces(log: DataFrame) -> DataFrame:
+    """:func:`traces` with their ``bands``, without those of a single station.
+
+    A signature is made where all of a trace lies, so the log's places are shuffled
+    once and signatures are not.
     """
-    smallest = [F.min(F.xxhash64(STATION, "hour", F.lit(i))).alias(f"h{i}") for i in range(BANDS * BAND_HASHES)]
-    signed = seen.groupBy(PERSON).agg(F.count(F.lit(1)).alias("n"), (F.min(STATION) < F.max(STATION)).alias("moved"), *smallest)
-    bands = [F.xxhash64(F.lit(b), *[f"h{b * BAND_HASHES + i}" for i in range(BAND_HASHES)]) for b in range(BANDS)]
-    keys = materialise(signed.filter("moved").select(PERSON, "n", F.explode(F.array(*bands)).alias("band")))
+    return traces(log).filter(F.size(stations("places")) > 1).withColumn("bands", band_keys("places"))
+
+
+def likely_companions(signed: DataFrame) -> DataFrame:
+    """Pairs ``person_a`` < ``person_b`` of :func:`signed_traces` who agree in a band."""
+    keys = signed.select(PERSON, F.size("places").alias("n"), F.explode("bands").alias("band"))
     a, b = (keys.select("band", F.col(PERSON).alias(f"person_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
     # Half of the joint trace cannot be shared if one trace is over twice as long.
     near = (F.col("person_a") < F.col("person_b")) & (F.col("n_a") <= 2 * F.col("n_b")) & (F.col("n_b") <= 2 * F.col("n_a"))
@@ -53,14 +79,11 @@ def travelling_companions(log: DataFrame) -> DataFrame:
     Every returned pair is exact; a pair at the very limit is missed in one of 20 cases,
     closer pairs less often.
     """
-    seen = materialise(traces(log))
-    pairs = likely_companions(seen)
-    place = F.concat_ws(":", "hour", STATION)
-    places = materialise(seen.groupBy(PERSON).agg(F.collect_set(place).alias("places")))
+    signed = materialise(signed_traces(log))
+    pairs = likely_companions(signed)
     for x in "ab":
-        pairs = pairs.join(places.select(F.col(PERSON).alias(f"person_{x}"), F.col("places").alias(f"places_{x}")), f"person_{x}")
-    stations = F.array_distinct(F.transform("shared", lambda p: F.split(p, ":", 2)[1]))
+        pairs = pairs.join(signed.select(F.col(PERSON).alias(f"person_{x}"), F.col("places").alias(f"places_{x}")), f"person_{x}")
     joint = F.size("places_a") + F.size("places_b") - F.col("n_shared")
     compared = pairs.withColumn("shared", F.array_intersect("places_a", "places_b")).withColumn("n_shared", F.size("shared").cast("bigint"))
-    companions = compared.filter((2 * F.col("n_shared") >= joint) & (F.size(stations) >= 2))
+    companions = compared.filter((2 * F.col("n_shared") >= joint) & (F.size(stations("shared")) >= 2))
     return companions.select("person_a", "person_b", "n_shared", (F.col("n_shared") / joint).alias("similarity"))

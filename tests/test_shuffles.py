@@ -7,6 +7,7 @@ import pytest
 
 from copresence.operators.overlap import overlapping
 from copresence.operators.pairing import counted_visits, counted_windows
+from copresence.plans.companions import signed_traces
 from copresence.plans.movement import moves, phones_in_two_places
 from copresence.plans.repair import repair_log
 from copresence.schema import PRESENCE_LOG
@@ -32,6 +33,10 @@ def test_movements_take_one_shuffle(log):
     assert shuffles(moves(log)) == 1
 
 
+def test_signatures_are_made_where_a_trace_lies(log):
+    assert shuffles(signed_traces(log)) == 1
+
+
 def test_windows_that_run_into_each_other_do_not_shuffle_visits(spark, log):
     # 600 windows of one station, more than may meet a visit one by one, cover one stretch of time.
     windows = spark.range(600).selectExpr("'H' AS station_id", "id AS lo", "id + 5 AS hi")
