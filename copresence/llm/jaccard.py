@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from copresence.llm.components import components
 from copresence.llm.shingles import chunks, mix
-from copresence.operators.joins import materialise
+from copresence.operators.joins import bounded_side, materialise
 
 #: Buckets in which tokens are counted, the parts that the counts travel in, and how
 #: many partial counts one task adds up.
@@ -154,13 +154,16 @@ def candidate_sets(docs: DataFrame, firsts: DataFrame, levels: np.ndarray) -> Da
 
     ``firsts`` has the ``doc_id`` of one document for each distinct set.  The smallest
     partner of a document has three quarters of its size, which sets how much is enough.
+    Texts and tokens are not shuffled while the ids that choose among them are few
+    enough to be broadcast.
     """
-    heads = materialise(ordered_tokens(docs, levels, True).join(firsts.select("doc_id"), "doc_id", "left_semi"))
+    first = bounded_side(firsts.select("doc_id")).join_side()
+    heads = materialise(ordered_tokens(docs, levels, True).join(first, "doc_id", "left_semi"))
     tokens = heads.select("doc_id", "n_shingles", F.explode("tokens").alias("token"))
     shared = materialise(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("token"))
     held = tokens.join(shared, "token").groupBy("doc_id", "n_shingles").agg(F.count(F.lit(1)).alias("held"))
     enough = 1 + F.floor(F.ceil(0.75 * F.col("n_shingles")) / HEAD_SHARE)
-    chosen = materialise(held.filter(F.col("held") >= enough).select("doc_id"))
+    chosen = bounded_side(held.filter(F.col("held") >= enough).select("doc_id")).join_side()
     return ordered_tokens(docs.join(chosen, "doc_id", "left_semi"), levels, False)
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copresence.llm import exact_dedup, jaccard, packing, pii, quality, tables
-from copresence.operators.joins import materialise, temporary_tables
-from copresence.session import work_folder
+from copresence.operators.joins import BoundedSide, materialise, temporary_tables
+from copresence.session import broadcast_max_rows, work_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,25 +37,29 @@ def identified(docs: DataFrame) -> DataFrame:
     return materialise(docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", row))
 
 
-def kept_rows(rows: DataFrame, chosen: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The documents of :func:`identified` rows whose ids ``chosen`` returns for them.
+def without(rows: DataFrame, chosen: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents of :func:`identified` rows, but for those whose ids ``chosen`` returns.
 
-    Only these ids are stored; the tables behind them are deleted.
+    Only these ids are stored; the tables behind them are deleted.  Far fewer rows go
+    than stay, so their ids can usually be broadcast and no text is shuffled.
     """
-    path = work_folder(rows.sparkSession, "kept")
+    spark = rows.sparkSession
+    path = work_folder(spark, "dropped")
     with temporary_tables():
         chosen(rows).select("doc_id").write.parquet(path)
-    return rows.join(rows.sparkSession.read.parquet(path), "doc_id", "left_semi").select("row.*")
+    dropped = spark.read.parquet(path)
+    side = BoundedSide(dropped, dropped.count() <= broadcast_max_rows(spark))
+    return rows.join(side.join_side(), "doc_id", "left_anti").select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep exactly one row of each text: the one with the largest id, or the last one
     stored if ids are null or repeated."""
 
-    def latest(rows: DataFrame) -> DataFrame:
-        return exact_dedup.find_copies(rows, F.col("doc_id") % 2 == 0).filter("doc_id = keep_id")
+    def older(rows: DataFrame) -> DataFrame:
+        return exact_dedup.find_copies(rows, F.col("doc_id") % 2 == 0).filter("doc_id <> keep_id")
 
-    return kept_rows(identified(docs), latest)
+    return without(identified(docs), older)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -65,10 +69,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Texts without words are no duplicates of anything and all stay.
     """
 
-    def earliest(rows: DataFrame) -> DataFrame:
-        return jaccard.near_duplicates(rows).filter("doc_id = component_id")
+    def later(rows: DataFrame) -> DataFrame:
+        return jaccard.near_duplicates(rows).filter("doc_id <> component_id")
 
-    return kept_rows(identified(docs), earliest)
+    return without(identified(docs), later)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -34,6 +34,18 @@ def test_one_row_of_each_group_of_near_copies_stays(spark):
     assert len(kept) == 4 and {"", "no partner", "none either"} < set(kept)
 
 
+def test_dropping_rows_does_not_shuffle_texts(spark):
+    docs = documents(spark, [(1, STORY), (2, STORY), (3, STORY + " end"), (4, "other")])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for drop, left in ((corpus_pipeline.drop_copies, 3), (corpus_pipeline.drop_near_copies, 2)):
+            kept = drop(spark, docs, "")
+            assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+            assert kept.count() == left
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_personal_data_is_replaced_and_other_columns_stay(spark):
     docs = documents(spark, [(None, "write to ann@example.org now"), (1, None), (1, "nothing here")])
     found = corpus_pipeline.redact_personal_data(spark, docs, "")
