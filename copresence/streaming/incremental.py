@@ -193,14 +193,16 @@ class TimeContactsUpdater:
         ``pairs`` are the batch's stations and people, ``relisted`` its stations
         with watchlisted rows.  New rows of a watchlisted phone move the windows of
         a station, so everyone there is tested again.  Elsewhere only the batch's
-        own people are, against windows made from the watchlisted rows.
+        own people are, against windows made from the watchlisted rows.  The batch's
+        own rows all count, so only earlier ones are looked up.
         """
-        log = spark.read.parquet(f"{self.state}/log").filter(F.col("batch") <= batch_id)
-        rows = log.filter(F.col("bucket").isin(touched_buckets(pairs))).select(*_LOG_COLUMNS)
+        log = spark.read.parquet(f"{self.state}/log").filter(F.col("bucket").isin(touched_buckets(pairs)))
+        arrived = log.filter(F.col("batch") == batch_id).select(*_LOG_COLUMNS)
+        rows = log.filter(F.col("batch") < batch_id).select(*_LOG_COLUMNS)
         rows = flag_members(rows, relisted, [STATION], "_moved")
         rows = flag_members(rows, pairs, [STATION, PERSON], "_arrived")
         rows = flag_members(rows, self.watchlist, [PERSON], "_listed")
-        return rows.filter("_moved OR _arrived OR _listed").select(*_LOG_COLUMNS)
+        return arrived.unionByName(rows.filter("_moved OR _arrived OR _listed").select(*_LOG_COLUMNS))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -69,6 +69,20 @@ def test_batch_reads_and_pairs_only_what_it_affects(spark, scratch, stored_table
     assert people == {r.person_id for r in want.collect()} == {"9", "late"}
 
 
+def test_rows_of_a_batch_are_not_looked_up_in_it(spark, scratch):
+    update = TimeContactsUpdater(spark.createDataFrame([("900",)], WATCHLIST), f"{scratch}/state")
+    batch = log_of(spark, [("H", 1, 1, "900"), ("H", 9, 2, "900"), ("H", 5, 1, "77"), ("H", 6, 2, "77"), (None, 6, 2, None)])
+    update(batch, 0)
+    pairs = batch.select("station_id", "person_id").distinct()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        history = update.affected_history(spark, pairs, pairs.select("station_id").distinct(), 0)
+        assert len(history.collect()) == 5
+        assert "SortMergeJoin" not in history._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_overlap_counts_covered_time_once(spark):
     # Windows [0, 10] and [5, 20] overlap, [30, 40] is apart; null station and touching visits count too.
     rows = [("H", t, 1, "9") for t in (0, 5, 30)] + [("H", t, 2, "9") for t in (10, 20, 40)]
