@@ -54,13 +54,15 @@ def moves(log: DataFrame) -> DataFrame:
     row of theirs in between.  Repeated rows don't repeat a move.
     """
     known = log.filter(F.col(STATION).isNotNull() & F.col(PERSON).isNotNull() & F.col("ts").isNotNull())
+    times = Window.partitionBy(PERSON).orderBy("ts")
 
     def stations(kind: int) -> Column:
-        return F.collect_set(F.when(F.col("kind") == kind, F.col(STATION)))
+        """The stations of the person's rows of one kind at the same time."""
+        return F.collect_set(F.when(F.col("kind") == kind, F.col(STATION))).over(times.rangeBetween(Window.currentRow, Window.currentRow))
 
-    times = known.repartition(PERSON).groupBy(PERSON, "ts").agg(stations(ENTER).alias("entered"), stations(EXIT).alias("left"))
-    before = F.lag(F.struct("ts", "left")).over(Window.partitionBy(PERSON).orderBy("ts"))
-    scanned = times.withColumn("before", before)
+    # One sort serves all: the first row of each time has the last one of the time before ahead of it.
+    met = known.withColumns({"entered": stations(ENTER), "left": stations(EXIT)})
+    scanned = met.withColumn("before", F.lag(F.struct("ts", "left")).over(times)).filter(F.col("before.ts") < F.col("ts"))
     pairs = scanned.select("before", "ts", F.explode("entered").alias("to_station"))
     pairs = pairs.select(F.explode("before.left").alias("from_station"), "to_station", (F.col("ts") - F.col("before.ts")).alias("seconds"))
     return pairs.filter("from_station <> to_station")

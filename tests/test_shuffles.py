@@ -33,6 +33,12 @@ def test_movements_take_one_shuffle(log):
     assert shuffles(moves(log)) == 1
 
 
+def test_moves_are_found_in_one_sorted_pass(log):
+    plan = moves(log)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\bSort \[", plan)) == 1
+    assert "Aggregate" not in plan
+
+
 def test_signatures_are_made_where_a_trace_lies(log):
     assert shuffles(signed_traces(log)) == 1
 
