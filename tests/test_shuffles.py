@@ -6,10 +6,11 @@ import re
 import pytest
 
 from copresence.operators.overlap import overlapping
-from copresence.operators.pairing import counted_visits, counted_windows
+from copresence.operators.pairing import TOLERANT, counted_visits, counted_windows
 from copresence.plans.companions import signed_traces
 from copresence.plans.movement import moves, phones_in_two_places
 from copresence.plans.repair import repair_log
+from copresence.plans.tracing import Trace
 from copresence.schema import PRESENCE_LOG
 
 
@@ -28,6 +29,14 @@ def test_visits_and_own_windows_take_one_shuffle(log):
     assert shuffles(counted_windows(log, keys=["station_id", "person_id"])) == 1
 
 
+def test_tolerant_contacts_shuffle_the_log_once(spark, log):
+    found = Trace(log, spark.createDataFrame([("1",)], "person_id string")).time_contacts(TOLERANT)
+    assert {r[0] for r in found.collect()} == {"0", "1", "2"}
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    moved = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line]
+    assert ["ReusedExchange" in line for line in moved] == [False, True]
+
+
 def test_movements_take_one_shuffle(log):
     assert shuffles(phones_in_two_places(log)) == 1
     assert shuffles(moves(log)) == 1
